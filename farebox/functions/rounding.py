@@ -19,28 +19,24 @@ def round_half_away(col: Column, dp: int) -> Column:
 
 
 def to_units(col: Column, scale: int = 2) -> Column:
-    """A decimal value as a whole number of 10^-scale units (cents for scale 2)."""
-    return F.round(F.nanvl(col.cast("double"), F.lit(None).cast("double")) * (10**scale)).cast("long")
+    """A decimal value as a whole number of 10^-scale units (cents for scale 2).
 
-
-def _floor_div(a: Column, b: Column) -> Column:
-    """Exact floor(a / b) for long a >= 0 and long b > 0."""
-    q = F.floor(a / b).cast("long")
-    return F.when(q * b > a, q - 1).when((q + 1) * b <= a, q + 1).otherwise(q)
+    ``rint`` is exact here: the scaled value lies within rounding noise of a
+    whole number, never near a half.
+    """
+    return F.rint(F.nanvl(col.cast("double"), F.lit(None).cast("double")) * (10**scale)).cast("long")
 
 
 def rounded_ratio(num: Column, den: Column, dp: int) -> Column:
     """Exact ``num / den`` of two long columns, rounded half away from zero to ``dp`` decimals.
 
+    Integer arithmetic only: |q| = (2|n| + |d|) div 2|d|, with the sign of n/d.
     NULL when either side is NULL or the denominator is 0.
     """
     n = num.cast("long") * (10**dp)
     d = den.cast("long")
-    negative = (n < 0) != (d < 0)
-    an, ad = F.abs(n), F.abs(d)
-    q = _floor_div(an * 2 + ad, ad * 2)
-    signed = F.when(negative, -q).otherwise(q)
-    return F.when(d != 0, signed / F.lit(float(10**dp)))
+    q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.nullif(F.abs(d), F.lit(0)) * 2)
+    return (q * F.signum(n) * F.signum(d)) / F.lit(float(10**dp))
 
 
 def mean_rounded(col: Column, dp: int, scale: int = 2) -> Column:
