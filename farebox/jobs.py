@@ -30,6 +30,12 @@ def _staged(spark: SparkSession, tables: str) -> DataFrame:
     return staging.build_staging_trips(_raw(spark, tables), _zones(spark, tables))
 
 
+def _staged_once(spark: SparkSession, tables: str) -> DataFrame:
+    """Staging computed once and cut from its lineage (reliable checkpoint in the
+    shared checkpoint folder), for jobs that read it several times."""
+    return _staged(spark, tables).checkpoint(eager=True)
+
+
 def _latest(spark: SparkSession, tables: str) -> DataFrame:
     return staging.dedup_latest_trips(_raw(spark, tables))
 
@@ -103,7 +109,7 @@ def build_zone_analysis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _marts(spark: SparkSession, tables: str):
-    stg = _staged(spark, tables)
+    stg = _staged_once(spark, tables)
     return stg, marts.daily_summary(stg), marts.hourly_patterns(stg), marts.zone_analysis(stg)
 
 
@@ -117,7 +123,7 @@ def check_not_null(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, tables: str) -> DataFrame:
-    stg = _staged(spark, tables)
+    stg = _staged_once(spark, tables)
     return checks.check_unique_keys(stg, marts.zone_analysis(stg))
 
 
@@ -177,7 +183,7 @@ def zone_reference_check(spark: SparkSession, tables: str) -> DataFrame:
 # -- reports -----------------------------------------------------------------
 
 def weekday_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.weekday_hour_profile(_staged(spark, tables))
+    return reports.weekday_hour_profile(_staged_once(spark, tables))
 
 
 def top_zones_by_borough(spark: SparkSession, tables: str) -> DataFrame:

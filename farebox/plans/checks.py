@@ -435,3 +435,29 @@ SELECT 'dropoff', dropoff_location_id, count(*) FROM s
 WHERE dropoff_location_id IS NULL OR dropoff_location_id NOT IN (SELECT locationid FROM taxi_zones)
 GROUP BY dropoff_location_id
 """
+
+
+def _failures(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}) q)"
+
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT table_name, 'not_null:' || column_name AS check_name, null_rows AS failures FROM ({CHECK_NOT_NULL_SQL}) n
+  UNION ALL SELECT 'stg_yellow_trips', 'unique:trip_id',
+    (SELECT count(*) FROM ({CHECK_UNIQUE_KEYS_SQL}) u WHERE table_name = 'stg_yellow_trips')
+  UNION ALL SELECT 'zone_analysis', 'unique:location_id',
+    (SELECT count(*) FROM ({CHECK_UNIQUE_KEYS_SQL}) u WHERE table_name = 'zone_analysis')
+  UNION ALL SELECT 'stg_yellow_trips', 'accepted_values:payment_type_id', {_failures(CHECK_ACCEPTED_PAYMENT_CODES_SQL)}
+  UNION ALL SELECT 'daily_summary', 'unique_combination:pickup_date,pickup_borough', {_failures(CHECK_DAILY_GRAIN_UNIQUE_SQL)}
+  UNION ALL SELECT 'stg_yellow_trips', 'no_negative_amounts', {_failures(CHECK_NO_NEGATIVE_AMOUNTS_SQL)}
+  UNION ALL SELECT 'hourly_patterns', 'rush_above_offpeak', {_failures(CHECK_RUSH_ABOVE_OFFPEAK_SQL)}
+  UNION ALL SELECT 'zone_analysis', 'zone_activity_coherent', {_failures(CHECK_ZONE_ACTIVITY_COHERENT_SQL)}
+  UNION ALL SELECT 'daily_summary', 'manhattan_busiest_borough', {_failures(CHECK_MANHATTAN_BUSIEST_SQL)}
+  UNION ALL SELECT 'daily_summary', 'weekday_exceeds_weekend', {_failures(CHECK_WEEKDAY_EXCEEDS_WEEKEND_SQL)}
+  UNION ALL SELECT 'daily_summary', 'manhattan_card_tips_floor', {_failures(CHECK_MANHATTAN_TIP_FLOOR_SQL)}
+)
+SELECT table_name, check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r
+UNION ALL
+SELECT 'raw_trips', 'freshness', CASE WHEN status = 'warn' THEN 1 ELSE 0 END, status FROM ({SOURCE_FRESHNESS_SQL}) f
+"""
