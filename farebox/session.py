@@ -35,8 +35,9 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (or the
+    checkpoint folder set on the SparkContext)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate tables need a "
@@ -57,3 +58,11 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ZONE_SCHEMA).parquet(path)
+
+
+def use_local_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> None:
+    """For local runs and tests only: point checkpoints at ``folder`` when the
+    session names no checkpoint folder."""
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return
+    spark.sparkContext.setCheckpointDir(folder)

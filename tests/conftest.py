@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from farebox.session import RECOMMENDED_CONF
+from farebox.session import RECOMMENDED_CONF, use_local_checkpoint_dir_if_unset
 
 
 @pytest.fixture(scope="session")
@@ -24,10 +24,7 @@ def spark():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="farebox-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    use_local_checkpoint_dir_if_unset(session, tempfile.mkdtemp(prefix="farebox-test-checkpoints-"))
     yield session
 
 
