@@ -26,10 +26,14 @@ def _zones(spark: SparkSession, tables: str) -> DataFrame:
     return read_zone_table(spark, f"{tables}/taxi_zones.parquet")
 
 
-def _staged(spark: SparkSession, tables: str) -> DataFrame:
+def staged_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Staging built from the folder's raw trips and zones (lazy)."""
     return staging.build_staging_trips(_raw(spark, tables), _zones(spark, tables))
 
 
+_staged = staged_trips
+
+
 def _staged_once(spark: SparkSession, tables: str) -> DataFrame:
     """Staging computed once and cut from its lineage (reliable checkpoint in the
     shared checkpoint folder), for jobs that read it several times."""
@@ -338,3 +342,9 @@ def demand_forecast_zone_hour(
     model = spark.read.parquet(model_path)
     zones = forecast.zones_active_in(stg, zones_from, horizon_start)
     return forecast.forecast_demand(model, zones, horizon_start)
+
+
+def trip_cutoff_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    from farebox.plans.audits import trip_cutoff_percentiles as cutoffs
+
+    return cutoffs(_raw(spark, tables))

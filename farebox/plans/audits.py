@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox import rules as R
 from farebox.functions.rounding import pct_rounded
-from farebox.functions.time import file_month
+from farebox.functions.time import file_month, minutes_between, ntz
 from farebox.operators.dedup import copies_per_key
 from farebox.plans import sqltext as Q
 from farebox.plans.staging import LATEST_TRIPS_SQL, VALID_TRIPS_SQL
@@ -175,6 +175,47 @@ def rows_for_file(raw: DataFrame, names: Sequence[str] | None = None) -> DataFra
     )
 
 
+def trip_cutoff_percentiles(
+    raw: DataFrame,
+    rules: R.TripRules = R.DEFAULT_RULES,
+    quantiles: Sequence[float] = (0.5, 0.95, 0.99),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Distance (km) and duration (minutes) percentiles of plausible raw trips per
+    pickup month, with the share of them beyond the staging cut-offs.
+
+    Plausible: pickup in the period, dropoff after pickup, positive distance.
+    The staging limits (35 km, 75 minutes) were set near the 99th percentiles;
+    this report shows whether new months still agree. Quantiles come from
+    mergeable sketches, so no month is sorted or collected whole.
+    """
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    km = F.col("trip_distance") * F.lit(R.KM_PER_MILE)
+    minutes = minutes_between(pickup, dropoff)
+    plausible = raw.where(
+        pickup.between(ntz(rules.period_start), ntz(rules.period_end))
+        & (dropoff > pickup)
+        & (F.col("trip_distance") > 0)
+    ).select(F.trunc(F.to_date(pickup), "month").alias("pickup_month"), km.alias("km"), minutes.cast("double").alias("minutes"))
+    qs = list(quantiles)
+    agg = plausible.groupBy("pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("km", qs, accuracy).alias("kq"),
+        F.percentile_approx("minutes", qs, accuracy).alias("mq"),
+        F.count_if(F.col("km") > F.lit(float(rules.max_km))).alias("over_km"),
+        F.count_if(F.col("minutes") > F.lit(float(rules.max_minutes))).alias("over_minutes"),
+    )
+    cols = ["pickup_month", "trips"]
+    for i, q in enumerate(qs):
+        tag = f"p{round(q * 100):02d}"
+        cols += [F.col("kq")[i].alias(f"{tag}_km"), F.col("mq")[i].alias(f"{tag}_minutes")]
+    return agg.select(
+        *cols,
+        pct_rounded(F.col("over_km"), F.col("trips")).alias("over_km_pct"),
+        pct_rounded(F.col("over_minutes"), F.col("trips")).alias("over_minutes_pct"),
+    )
+
+
 def duplicate_trip_report(raw: DataFrame, rules: R.TripRules = R.DEFAULT_RULES) -> DataFrame:
     """Valid trip keys that arrived more than once: copies, loads, files and whether
     the copies differ."""

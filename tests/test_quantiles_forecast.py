@@ -51,3 +51,12 @@ def test_forecast_beats_last_week(spark, data_root):
     model_wape = forecast.wape(pred, actual).first().wape
     naive_wape = forecast.wape(forecast.naive_last_week(actual, pred), actual).first().wape
     assert model_wape <= 0.95 * naive_wape, (model_wape, naive_wape)
+
+
+def test_cutoff_percentiles(spark, data_root):
+    from farebox.plans.audits import trip_cutoff_percentiles
+
+    raw = read_raw(spark, f"{data_root}/sf0.01/raw_trips.parquet")
+    rows = trip_cutoff_percentiles(raw).collect()
+    assert rows and all(r.p50_km <= r.p95_km <= r.p99_km and r.p50_minutes <= r.p99_minutes for r in rows)
+    assert all(0.0 <= r.over_km_pct <= 100.0 for r in rows)

@@ -145,3 +145,20 @@ def test_invalid_later_copy_does_not_hide_valid_one(spark):
 def test_null_in_tested_column_fails(spark):
     df = raw_rows(spark, [{"fare_amount": None}, {"tpep_dropoff_datetime": None}, {"trip_distance": None}, {}])
     assert valid_trips(df).count() == 1
+
+
+def test_hot_key_with_a_third_of_rows(spark):
+    """One trip repeated in many copies (a third of all rows) still yields one
+    staged row, the latest copy."""
+    import datetime as dt
+
+    copies = [{"_loaded_at": dt.datetime(2024, 3, 15) + dt.timedelta(minutes=i), "tip_amount": 2.0 + i / 100} for i in range(300)]
+    others = [
+        {"tpep_pickup_datetime": dt.datetime(2024, 1, 9, 8, 0, 0) + dt.timedelta(minutes=i),
+         "tpep_dropoff_datetime": dt.datetime(2024, 1, 9, 8, 10, 0) + dt.timedelta(minutes=i)}
+        for i in range(600)
+    ]
+    rows = staged(spark, copies + others)
+    assert len(rows) == 601
+    hot = [r for r in rows if r.pickup_datetime == dt.datetime(2024, 1, 8, 8, 0, 0)]
+    assert len(hot) == 1 and hot[0].tip_amount == 2.0 + 299 / 100
