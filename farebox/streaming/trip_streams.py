@@ -81,37 +81,59 @@ def upsert_latest(
     table_path: str,
     checkpoint: str,
     rules: R.TripRules = R.DEFAULT_RULES,
+    buckets: int = 1,
 ) -> None:
     """Maintain one row per valid trip key, the latest loaded copy, in a table
-    partitioned by pickup date.
-
-    Each micro-batch is de-duplicated, merged with the stored rows of the
-    pickup dates it touches only (partition pruning), and those dates are
-    rewritten (dynamic partition overwrite). The trip key contains the pickup
-    time, so a key never spans two dates. The merge is idempotent, so a
-    replayed batch gives the same table.
+    partitioned by pickup date and ``buckets`` hash buckets of the trip key.
+
+    Each micro-batch is de-duplicated, merged with the stored rows of only the
+    (date, bucket) partitions it touches (partition pruning), and those
+    partitions are rewritten (dynamic partition overwrite). The trip key holds
+    the pickup time, so a key never spans two partitions. Raise ``buckets`` on
+    large tables so one late row rewrites a slice of a day, not the whole day.
+    The merge is idempotent, so a replayed batch gives the same table.
     """
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(valid_trips(batch, rules), TRIP_KEY, [LOADED_AT, SOURCE_FILE])
-        latest = latest.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
-        # The dates a batch touches: at most one row per calendar day.
-        dates = [r.pickup_date for r in latest.select("pickup_date").distinct().collect()]
-        if not dates:
+        latest = latest.withColumns(
+            {
+                "pickup_date": F.to_date("tpep_pickup_datetime"),
+                "key_bucket": F.pmod(F.xxhash64(*TRIP_KEY), F.lit(buckets)).cast("int"),
+            }
+        )
+        # The partitions a batch touches: at most (days x buckets) rows.
+        touched = [
+            (r.pickup_date, r.key_bucket)
+            for r in latest.select("pickup_date", "key_bucket").distinct().collect()
+        ]
+        if not touched:
             return
         current = read_stored(spark, table_path)
         if current is not None:
-            stored = current.where(F.col("pickup_date").isin(dates))
+            dates = sorted({d for d, _ in touched})
+            slots = sorted({b for _, b in touched})
+            pairs = F.concat_ws("/", F.col("pickup_date").cast("string"), F.col("key_bucket").cast("string"))
+            wanted = [f"{d.isoformat()}/{b}" for d, b in touched]
+            stored = current.where(
+                F.col("pickup_date").isin(dates) & F.col("key_bucket").isin(slots) & pairs.isin(wanted)
+            )
             latest = latest_per_key(
-                stored.unionByName(latest), TRIP_KEY + ["pickup_date"], [LOADED_AT, SOURCE_FILE]
+                stored.unionByName(latest),
+                TRIP_KEY + ["pickup_date", "key_bucket"],
+                [LOADED_AT, SOURCE_FILE],
             )
-        # Materialise before overwriting the partitions the merge read from.
+        # Materialise before overwriting the partitions the merge read from,
+        # then range-partition so each task writes a contiguous run of
+        # partitions: few files per partition, no partition whole in one task.
         merged = latest.checkpoint(eager=True)
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            merged.write.mode("overwrite")
+            merged.repartitionByRange(n, "pickup_date", "key_bucket", "tpep_pickup_datetime")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pickup_date")
+            .partitionBy("pickup_date", "key_bucket")
             .parquet(table_path)
         )
 

@@ -52,7 +52,7 @@ def test_validate_route_dedup_and_counts_with_restart(spark, data_root, scratch)
 
     def run_all():
         TS.validate_and_route(stream_of(spark, src), clean, quarantine, os.path.join(scratch, "cp1"))
-        TS.upsert_latest(stream_of(spark, src), latest_table, os.path.join(scratch, "cp2"))
+        TS.upsert_latest(stream_of(spark, src), latest_table, os.path.join(scratch, "cp2"), buckets=3)
         TS.daily_borough_counts(stream_of(spark, src), zones, daily_table, os.path.join(scratch, "cp3"))
         TS.zone_hourly_pickups(stream_of(spark, src), hourly_table, os.path.join(scratch, "cp4"))
 
