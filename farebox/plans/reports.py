@@ -117,17 +117,13 @@ def monthly_kpi_trend(stg: DataFrame) -> DataFrame:
         sum_money(F.col("total_amount")).alias("total_revenue"),
         mean_rounded(card_tip, 2).alias("avg_tip_pct_card"),
     )
-    prev = cur.select(
-        F.add_months("pickup_month", 1).alias("_next_month"),
-        F.col("pickup_borough").alias("_borough"),
-        F.col("trips").alias("prev_month_trips"),
+    # Previous row of the same borough by month; kept only when it is the
+    # calendar month before (a gap month gives NULL, never an older month).
+    w = Window.partitionBy("pickup_borough").orderBy("pickup_month")
+    prev_trips = F.when(
+        F.lag("pickup_month").over(w) == F.add_months("pickup_month", -1), F.lag("trips").over(w)
     )
-    joined = cur.join(
-        prev,
-        (cur.pickup_month == prev._next_month) & cur.pickup_borough.eqNullSafe(prev._borough),
-        "left",
-    )
-    return joined.select(
+    return cur.withColumn("prev_month_trips", prev_trips).select(
         "pickup_month",
         "pickup_borough",
         "trips",
@@ -221,7 +217,9 @@ def low_volume_days(
     )
     counts = stg.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n"))
     trips = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    return spine.join(counts, "pickup_date", "left").select(
+    # Staged trips lie in the staging period, so the counts hold at most one
+    # row per day of that period: a proven bound.
+    return spine.join(F.broadcast(counts), "pickup_date", "left").select(
         "pickup_date", trips.alias("total_trips"), (trips < threshold).alias("is_low")
     )
 
