@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import audits, checks, marts, reports, staging
-from farebox.session import new_work_dir, read_raw, read_zone_table
+from farebox.session import apply_job_settings, new_work_dir, read_raw, read_zone_table
 from farebox.sources import landing
 
 AS_OF = "2026-04-20 00:00:00"
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
+    apply_job_settings(spark)
     return read_raw(spark, f"{tables}/raw_trips.parquet")
 
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def latest_per_key(
@@ -32,43 +31,24 @@ def latest_per_key(
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-
-
 def copies_per_key(df: DataFrame, keys: Sequence[str], loaded_at: str, source: str) -> DataFrame:
     """Keys with more than one row: copies, distinct loads and files, and whether
     the copies differ in any column (NULL equal to NULL).
 
-    Two hash aggregations, both with map-side combine and fixed-width
-    buffers. The first groups by key, load, file and every variable-width
-    column (text), which collapses exact repeats where they sit; for the other
-    columns it keeps min, max and non-NULL count. The second groups by key:
-    copies differ exactly when the first step left more than one row for the
-    key, or some column's min and max disagree, or it is NULL in some copies
-    but not all.
+    Two hash aggregations, both with map-side combine. The first groups by the
+    whole row and counts it, collapsing exact repeats where they sit; the
+    second groups by key: the copies differ exactly when more than one
+    distinct row is left for the key.
     """
-    fixed, varying = [], []
-    for f in df.schema.fields:
-        if f.name in set(keys) | {loaded_at, source}:
-            continue
-        (fixed if isinstance(f.dataType, _FIXED_WIDTH) else varying).append(f.name)
-    first = df.groupBy(*keys, loaded_at, source, *varying).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[agg(F.col(c)).alias(f"_{name}_{c}") for c in fixed for name, agg in (("lo", F.min), ("hi", F.max), ("nn", F.count))],
-    )
-    second = first.groupBy(*keys).agg(
-        F.sum("_n").alias("copies"),
-        F.count_distinct(F.col(loaded_at)).alias("loads"),
-        F.count_distinct(F.col(source)).alias("files"),
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.min(f"_lo_{c}").alias(f"_lo_{c}") for c in fixed],
-        *[F.max(f"_hi_{c}").alias(f"_hi_{c}") for c in fixed],
-        *[F.sum(f"_nn_{c}").alias(f"_nn_{c}") for c in fixed],
-    )
-    differ = F.col("_rows") > 1
-    for c in fixed:
-        nn = F.col(f"_nn_{c}")
-        differ = differ | ((nn != 0) & (nn != F.col("copies"))) | ~F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
-    return second.where(F.col("copies") > 1).select(
-        *keys, "copies", "loads", "files", differ.alias("values_differ")
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.sum("_n").alias("copies"),
+            F.count_distinct(F.col(loaded_at)).alias("loads"),
+            F.count_distinct(F.col(source)).alias("files"),
+            (F.count(F.lit(1)) > 1).alias("values_differ"),
+        )
+        .where(F.col("copies") > 1)
+        .select(*keys, "copies", "loads", "files", "values_differ")
     )
