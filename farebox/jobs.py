@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import audits, checks, marts, reports, staging
-from farebox.session import apply_job_settings, new_work_dir, read_raw, read_zone_table
+from farebox.session import apply_job_settings, materialize, new_work_dir, read_raw, read_zone_table
 from farebox.sources import landing
 
 AS_OF = "2026-04-20 00:00:00"
@@ -36,9 +36,9 @@ _staged = staged_trips
 
 
 def _staged_once(spark: SparkSession, tables: str) -> DataFrame:
-    """Staging computed once and cut from its lineage (reliable checkpoint in the
-    shared checkpoint folder), for jobs that read it several times."""
-    return _staged(spark, tables).checkpoint(eager=True)
+    """Staging computed once and written to the shared checkpoint folder, for
+    jobs that read it several times."""
+    return materialize(_staged(spark, tables), "staging")
 
 
 def _latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,9 +94,7 @@ def build_staging_trips(spark: SparkSession, tables: str) -> DataFrame:
 # -- marts -------------------------------------------------------------------
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, name)
 
 
 def build_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,8 +112,15 @@ def build_zone_analysis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _marts(spark: SparkSession, tables: str):
+    """Staging and the three marts, each computed once: the marts are small
+    (one row per day and borough, hour, or zone) and feed several checks."""
     stg = _staged_once(spark, tables)
-    return stg, marts.daily_summary(stg), marts.hourly_patterns(stg), marts.zone_analysis(stg)
+    return (
+        stg,
+        materialize(marts.daily_summary(stg), "daily_summary"),
+        materialize(marts.hourly_patterns(stg), "hourly_patterns"),
+        materialize(marts.zone_analysis(stg), "zone_analysis"),
+    )
 
 
 # -- checks ------------------------------------------------------------------

@@ -68,6 +68,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the shared checkpoint
+    folder and return the table read back: the plan runs once, its lineage is
+    cut, and later readers scan only the columns they need."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw trip table (a Parquet file or folder) with its declared schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)

@@ -18,6 +18,7 @@ from farebox.operators.dedup import latest_per_key
 from farebox.operators.joins import broadcast_if_small
 from farebox.operators.validity import is_valid, reasons_column, valid_trips
 from farebox.schemas import LOADED_AT, RAW_COLUMNS, RAW_SCHEMA, SOURCE_FILE, TRIP_KEY
+from farebox.session import materialize
 from farebox.sources.raw_table import read_raw_table
 
 
@@ -127,7 +128,7 @@ def upsert_latest(
         # Materialise before overwriting the partitions the merge read from,
         # then range-partition so each task writes a contiguous run of
         # partitions: few files per partition, no partition whole in one task.
-        merged = latest.checkpoint(eager=True)
+        merged = materialize(latest, "upsert_batch")
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
             merged.repartitionByRange(n, "pickup_date", "key_bucket", "tpep_pickup_datetime")
