@@ -32,13 +32,11 @@ def staged_trips(spark: SparkSession, tables: str) -> DataFrame:
     return staging.build_staging_trips(_raw(spark, tables), _zones(spark, tables))
 
 
-_staged = staged_trips
-
 
 def _staged_once(spark: SparkSession, tables: str) -> DataFrame:
     """Staging computed once and written to the shared checkpoint folder, for
     jobs that read it several times."""
-    return materialize(_staged(spark, tables), "staging")
+    return materialize(staged_trips(spark, tables), "staging")
 
 
 def _latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +84,7 @@ def enrich_zones(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_staging_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Publishes staging as the temporary view ``stg_yellow_trips`` and returns it."""
-    stg = _staged(spark, tables)
+    stg = staged_trips(spark, tables)
     stg.createOrReplaceTempView("stg_yellow_trips")
     return spark.table("stg_yellow_trips")
 
@@ -98,16 +96,16 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def build_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return _publish(spark, marts.daily_summary(_staged(spark, tables)), "daily_summary")
+    return _publish(spark, marts.daily_summary(staged_trips(spark, tables)), "daily_summary")
 
 
 def build_hourly_patterns(spark: SparkSession, tables: str) -> DataFrame:
-    published = _publish(spark, marts.hourly_patterns(_staged(spark, tables)), "hourly_patterns")
+    published = _publish(spark, marts.hourly_patterns(staged_trips(spark, tables)), "hourly_patterns")
     return published.orderBy("pickup_month", "is_weekend", "pickup_hour")
 
 
 def build_zone_analysis(spark: SparkSession, tables: str) -> DataFrame:
-    published = _publish(spark, marts.zone_analysis(_staged(spark, tables)), "zone_analysis")
+    published = _publish(spark, marts.zone_analysis(staged_trips(spark, tables)), "zone_analysis")
     return published.orderBy(published.total_zone_activity.desc(), "location_id")
 
 
@@ -138,39 +136,39 @@ def check_unique_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_accepted_payment_codes(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_accepted_payment_codes(_staged(spark, tables))
+    return checks.check_accepted_payment_codes(staged_trips(spark, tables))
 
 
 def check_daily_grain_unique(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_daily_grain_unique(marts.daily_summary(_staged(spark, tables)))
+    return checks.check_daily_grain_unique(marts.daily_summary(staged_trips(spark, tables)))
 
 
 def check_no_negative_amounts(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_no_negative_amounts(_staged(spark, tables))
+    return checks.check_no_negative_amounts(staged_trips(spark, tables))
 
 
 def check_rush_above_offpeak(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_rush_above_offpeak(marts.hourly_patterns(_staged(spark, tables)))
+    return checks.check_rush_above_offpeak(marts.hourly_patterns(staged_trips(spark, tables)))
 
 
 def check_zone_activity_coherent(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_zone_activity_coherent(marts.zone_analysis(_staged(spark, tables)))
+    return checks.check_zone_activity_coherent(marts.zone_analysis(staged_trips(spark, tables)))
 
 
 def check_manhattan_busiest(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_manhattan_busiest(marts.daily_summary(_staged(spark, tables)))
+    return checks.check_manhattan_busiest(marts.daily_summary(staged_trips(spark, tables)))
 
 
 def check_weekday_exceeds_weekend(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_weekday_exceeds_weekend(marts.daily_summary(_staged(spark, tables)))
+    return checks.check_weekday_exceeds_weekend(marts.daily_summary(staged_trips(spark, tables)))
 
 
 def check_manhattan_tip_floor(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_manhattan_tip_floor(marts.daily_summary(_staged(spark, tables)))
+    return checks.check_manhattan_tip_floor(marts.daily_summary(staged_trips(spark, tables)))
 
 
 def monthly_borough_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.monthly_borough_rollup(marts.daily_summary(_staged(spark, tables)))
+    return checks.monthly_borough_rollup(marts.daily_summary(staged_trips(spark, tables)))
 
 
 def source_freshness(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
@@ -187,7 +185,7 @@ def mart_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def zone_reference_check(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.zone_reference_check(_staged(spark, tables), _zones(spark, tables))
+    return checks.zone_reference_check(staged_trips(spark, tables), _zones(spark, tables))
 
 
 # -- reports -----------------------------------------------------------------
@@ -197,47 +195,47 @@ def weekday_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_zones_by_borough(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.top_zones_by_borough(marts.zone_analysis(_staged(spark, tables)))
+    return reports.top_zones_by_borough(marts.zone_analysis(staged_trips(spark, tables)))
 
 
 def borough_flow_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.borough_flow_matrix(_staged(spark, tables))
+    return reports.borough_flow_matrix(staged_trips(spark, tables))
 
 
 def top_routes_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.top_routes_by_month(_staged(spark, tables))
+    return reports.top_routes_by_month(staged_trips(spark, tables))
 
 
 def monthly_kpi_trend(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.monthly_kpi_trend(_staged(spark, tables))
+    return reports.monthly_kpi_trend(staged_trips(spark, tables))
 
 
 def payment_mix_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.payment_mix_by_month(_staged(spark, tables))
+    return reports.payment_mix_by_month(staged_trips(spark, tables))
 
 
 def airport_trips_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.airport_trips_summary(_staged(spark, tables))
+    return reports.airport_trips_summary(staged_trips(spark, tables))
 
 
 def cbd_fee_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.cbd_fee_summary(_staged(spark, tables))
+    return reports.cbd_fee_summary(staged_trips(spark, tables))
 
 
 def low_volume_days(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.low_volume_days(_staged(spark, tables))
+    return reports.low_volume_days(staged_trips(spark, tables))
 
 
 def approx_fare_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.approx_fare_quantiles(_staged(spark, tables))
+    return reports.approx_fare_quantiles(staged_trips(spark, tables))
 
 
 def category_mix_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.category_mix_by_month(_staged(spark, tables))
+    return reports.category_mix_by_month(staged_trips(spark, tables))
 
 
 def zone_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.zone_hourly_demand(_staged(spark, tables))
+    return reports.zone_hourly_demand(staged_trips(spark, tables))
 
 
 # -- raw audits --------------------------------------------------------------
@@ -342,7 +340,7 @@ def demand_forecast_zone_hour(
     forecasts the following week for zones active since ``zones_from``."""
     from farebox.plans import forecast
 
-    stg = _staged(spark, tables)
+    stg = staged_trips(spark, tables)
     model_path = new_work_dir(spark, "demand_model")
     forecast.fit_demand_model(stg, horizon_start).write.mode("overwrite").parquet(model_path)
     model = spark.read.parquet(model_path)
