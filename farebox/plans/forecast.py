@@ -5,7 +5,8 @@ the zone's own recent average at that hour with its overall recent rate
 shaped by the city-wide hour-of-week profile (pooling keeps sparse zones
 from being driven by noise). The point forecast is the median of a Poisson
 distribution with that mean, since the median minimises absolute error,
-the quantity the forecast is judged on.
+the error measure (weighted absolute percentage error) forecasts are
+evaluated with.
 
 Everything is an aggregation over the training window; the forecast grid is
 generated per zone (168 hours each) and joined to the model on
