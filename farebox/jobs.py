@@ -234,6 +234,10 @@ def category_mix_by_month(spark: SparkSession, tables: str) -> DataFrame:
     return reports.category_mix_by_month(staged_trips(spark, tables))
 
 
+def tip_rate_by_distance_bucket(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.tip_rate_by_distance_bucket(staged_trips(spark, tables))
+
+
 def zone_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
     return reports.zone_hourly_demand(staged_trips(spark, tables))
 

@@ -265,6 +265,24 @@ def category_mix_by_month(stg: DataFrame, categories: Sequence[str] = CATEGORY_C
     )
 
 
+def tip_rate_by_distance_bucket(stg: DataFrame) -> DataFrame:
+    """Card trips per month and distance bucket: count, mean tip rate and the share
+    that left no tip, to see how tipping varies with trip length."""
+    card = stg.where(F.col("payment_type_id") == R.CARD_PAYMENT)
+    agg = card.groupBy(_month(), "distance_category").agg(
+        F.count(F.lit(1)).alias("card_trips"),
+        mean_rounded(F.col("tip_percentage"), 2).alias("avg_tip_pct"),
+        F.count_if(F.col("tip_category") == R.TIP_NONE).alias("_no_tip"),
+    )
+    return agg.select(
+        "pickup_month",
+        "distance_category",
+        "card_trips",
+        "avg_tip_pct",
+        pct_rounded(F.col("_no_tip"), F.col("card_trips")).alias("no_tip_pct"),
+    )
+
+
 def zone_hourly_demand(stg: DataFrame) -> DataFrame:
     """Pickups per zone and wall-clock hour; hours without trips have no row."""
     return (
@@ -394,3 +412,10 @@ FROM {_STG} WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2
 DAILY_BOROUGH_TRIPS_SQL = f"""
 SELECT pickup_date, pickup_borough, count(*) AS trips FROM {_STG} GROUP BY 1, 2
 """
+
+TIP_RATE_BY_DISTANCE_BUCKET_SQL = f"""
+SELECT {_M} AS pickup_month, distance_category, count(*) AS card_trips,
+  {Q.mean("tip_percentage", 2)} AS avg_tip_pct,
+  {Q.pct("count(*) FILTER (WHERE tip_category = 'No tip')", "count(*)")} AS no_tip_pct
+FROM {_STG} WHERE payment_type_id = 1 GROUP BY 1, 2
+"""

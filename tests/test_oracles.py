@@ -39,6 +39,7 @@ CASES = {
     "low_volume_days": (J.low_volume_days, reports.LOW_VOLUME_DAYS_SQL),
     "category_mix_by_month": (J.category_mix_by_month, reports.CATEGORY_MIX_BY_MONTH_SQL),
     "zone_hourly_demand": (J.zone_hourly_demand, reports.ZONE_HOURLY_DEMAND_SQL),
+    "tip_rate_by_distance_bucket": (J.tip_rate_by_distance_bucket, reports.TIP_RATE_BY_DISTANCE_BUCKET_SQL),
     "vendor_reject_rates": (J.vendor_reject_rates, audits.VENDOR_REJECT_RATES_SQL),
     "raw_column_profile": (J.raw_column_profile, audits.RAW_COLUMN_PROFILE_SQL),
     "load_audit_by_file": (J.load_audit_by_file, audits.LOAD_AUDIT_BY_FILE_SQL),
