@@ -238,6 +238,10 @@ def tip_rate_by_distance_bucket(spark: SparkSession, tables: str) -> DataFrame:
     return reports.tip_rate_by_distance_bucket(staged_trips(spark, tables))
 
 
+def hourly_demand_by_service_zone(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.hourly_demand_by_service_zone(staged_trips(spark, tables))
+
+
 def zone_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
     return reports.zone_hourly_demand(staged_trips(spark, tables))
 

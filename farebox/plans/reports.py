@@ -283,6 +283,23 @@ def tip_rate_by_distance_bucket(stg: DataFrame) -> DataFrame:
     )
 
 
+def hourly_demand_by_service_zone(stg: DataFrame) -> DataFrame:
+    """Pickups per month, pickup service zone (Yellow Zone, Boro Zone, Airports, ...;
+    NULL for unknown ids) and hour, with the share of that month-hour's pickups,
+    to size the fleet per area and hour."""
+    per = stg.groupBy(_month(), "pickup_service_zone", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    hour_trips = F.sum("trips").over(Window.partitionBy("pickup_month", "pickup_hour"))
+    return per.select(
+        "pickup_month",
+        "pickup_service_zone",
+        "pickup_hour",
+        "trips",
+        pct_rounded(F.col("trips"), hour_trips).alias("share_of_hour_pct"),
+    )
+
+
 def zone_hourly_demand(stg: DataFrame) -> DataFrame:
     """Pickups per zone and wall-clock hour; hours without trips have no row."""
     return (
@@ -419,3 +436,10 @@ SELECT {_M} AS pickup_month, distance_category, count(*) AS card_trips,
   {Q.pct("count(*) FILTER (WHERE tip_category = 'No tip')", "count(*)")} AS no_tip_pct
 FROM {_STG} WHERE payment_type_id = 1 GROUP BY 1, 2
 """
+
+HOURLY_DEMAND_BY_SERVICE_ZONE_SQL = f"""
+SELECT pickup_month, pickup_service_zone, pickup_hour, trips,
+  {Q.pct("trips", "sum(trips) OVER (PARTITION BY pickup_month, pickup_hour)")} AS share_of_hour_pct
+FROM (SELECT {_M} AS pickup_month, pickup_service_zone, pickup_hour, count(*) AS trips
+      FROM {_STG} GROUP BY 1, 2, 3) g
+"""

@@ -40,6 +40,7 @@ CASES = {
     "category_mix_by_month": (J.category_mix_by_month, reports.CATEGORY_MIX_BY_MONTH_SQL),
     "zone_hourly_demand": (J.zone_hourly_demand, reports.ZONE_HOURLY_DEMAND_SQL),
     "tip_rate_by_distance_bucket": (J.tip_rate_by_distance_bucket, reports.TIP_RATE_BY_DISTANCE_BUCKET_SQL),
+    "hourly_demand_by_service_zone": (J.hourly_demand_by_service_zone, reports.HOURLY_DEMAND_BY_SERVICE_ZONE_SQL),
     "vendor_reject_rates": (J.vendor_reject_rates, audits.VENDOR_REJECT_RATES_SQL),
     "raw_column_profile": (J.raw_column_profile, audits.RAW_COLUMN_PROFILE_SQL),
     "load_audit_by_file": (J.load_audit_by_file, audits.LOAD_AUDIT_BY_FILE_SQL),
