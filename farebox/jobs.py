@@ -268,6 +268,10 @@ def rows_for_file(spark: SparkSession, tables: str) -> DataFrame:
     return audits.rows_for_file(_raw(spark, tables))
 
 
+def late_row_lag_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    return audits.late_row_lag_by_file(_raw(spark, tables))
+
+
 def duplicate_trip_report(spark: SparkSession, tables: str) -> DataFrame:
     return audits.duplicate_trip_report(_raw(spark, tables))
 

@@ -216,6 +216,29 @@ def trip_cutoff_percentiles(
     )
 
 
+LAG_EDGES_DAYS = (30, 60, 90, 365)
+
+
+def late_row_lag_by_file(raw: DataFrame, edges: Sequence[int] = LAG_EDGES_DAYS) -> DataFrame:
+    """How late rows arrive: per source file, the delay from pickup to load in days
+    (largest and mean) and how many rows arrived more than each edge of days
+    after their pickup. Rows without a pickup are counted apart.
+
+    One hash aggregation per file; the delay is computed per row in
+    microseconds of wall-clock time.
+    """
+    lag_days = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col(LOADED_AT)) / F.lit(
+        86_400_000_000.0
+    )
+    return raw.groupBy(F.col(SOURCE_FILE).alias("source_file")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("tpep_pickup_datetime").isNull()).alias("rows_without_pickup"),
+        F.max(lag_days).alias("max_lag_days"),
+        F.avg(lag_days).alias("mean_lag_days"),
+        *[F.count_if(lag_days > F.lit(float(e))).alias(f"rows_over_{e}_days") for e in edges],
+    )
+
+
 def duplicate_trip_report(raw: DataFrame, rules: R.TripRules = R.DEFAULT_RULES) -> DataFrame:
     """Valid trip keys that arrived more than once: copies, loads, files and whether
     the copies differ."""
@@ -311,3 +334,15 @@ ROUTED_TRIPS_SQL = f"""
 SELECT *, CASE WHEN len(reasons) = 0 THEN 'valid' ELSE 'rejected' END AS outcome
 FROM (SELECT *, {_REASONS_SQL} AS reasons FROM raw_trips) r
 """
+
+LATE_ROW_LAG_BY_FILE_SQL = """
+SELECT _source_file AS source_file, count(*) AS rows,
+  count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS rows_without_pickup,
+  max(epoch_us(_loaded_at - tpep_pickup_datetime) / 86400000000.0) AS max_lag_days,
+  avg(epoch_us(_loaded_at - tpep_pickup_datetime) / 86400000000.0) AS mean_lag_days,
+""" + ",\n".join(
+    f"  count(*) FILTER (WHERE epoch_us(_loaded_at - tpep_pickup_datetime) / 86400000000.0 > {e}) AS rows_over_{e}_days"
+    for e in LAG_EDGES_DAYS
+) + """
+FROM raw_trips GROUP BY _source_file
+"""

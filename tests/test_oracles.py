@@ -47,6 +47,7 @@ CASES = {
     "rejects_by_file_and_reason": (J.rejects_by_file_and_reason, audits.REJECTS_BY_FILE_AND_REASON_SQL),
     "rows_for_file": (J.rows_for_file, audits.ROWS_FOR_FILE_SQL),
     "duplicate_trip_report": (J.duplicate_trip_report, audits.DUPLICATE_TRIP_REPORT_SQL),
+    "late_row_lag_by_file": (J.late_row_lag_by_file, audits.LATE_ROW_LAG_BY_FILE_SQL),
     "quarantine_invalid_trips": (J.quarantine_invalid_trips, audits.QUARANTINE_INVALID_TRIPS_SQL),
 }
 
