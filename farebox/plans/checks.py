@@ -246,6 +246,33 @@ def zone_reference_check(stg: DataFrame, zones: DataFrame) -> DataFrame:
     return counted.join(known, counted.location_id == known.locationid, "left_anti")
 
 
+def _staging_row_checks(stg: DataFrame) -> DataFrame:
+    """Not-null counts, negative amounts and offending payment codes of staging,
+    all from one scan: (table_name, check_name, failures) rows."""
+    pay = F.col("payment_type_id")
+    bad_code = F.when(pay.isNotNull() & ~pay.isin(*ACCEPTED_PAYMENT_CODES), pay)
+    cols = NOT_NULL_COLUMNS["stg_yellow_trips"]
+    one = stg.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(cols)],
+        F.count_if((F.col("fare_amount") < 0) | (F.col("total_amount") < 0)).alias("negative"),
+        F.count_distinct(bad_code).alias("bad_codes"),
+    )
+    entries = [(f"not_null:{c}", f"nn_{i}") for i, c in enumerate(cols)] + [
+        ("accepted_values:payment_type_id", "bad_codes"),
+        ("no_negative_amounts", "negative"),
+    ]
+    return one.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(check).alias("check_name"), F.col(col).cast("long").alias("failures"))
+                    for check, col in entries
+                ]
+            )
+        ).alias("e")
+    ).select(F.lit("stg_yellow_trips").alias("table_name"), "e.check_name", "e.failures")
+
+
 def _count_rows(df: DataFrame, table: str, check: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
         F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failures"
@@ -267,27 +294,29 @@ def data_quality_report(
         "hourly_patterns": hourly,
         "zone_analysis": zone,
     }
+    marts_only = {k: v for k, v in NOT_NULL_COLUMNS.items() if k != "stg_yellow_trips"}
+    mart_nulls = [null_counts(tables[name], name, cols) for name, cols in marts_only.items()]
     parts: list[DataFrame] = [
-        check_not_null(tables).select(
-            "table_name",
-            F.concat(F.lit("not_null:"), F.col("column_name")).alias("check_name"),
-            F.col("null_rows").alias("failures"),
-        ),
+        _staging_row_checks(stg),
+        *[
+            m.select(
+                "table_name",
+                F.concat(F.lit("not_null:"), F.col("column_name")).alias("check_name"),
+                F.col("null_rows").alias("failures"),
+            )
+            for m in mart_nulls
+        ],
         _count_rows(
             repeated_values(stg, ["trip_id"], skip_nulls=True), "stg_yellow_trips", "unique:trip_id"
         ),
         _count_rows(
             repeated_values(zone, ["location_id"], skip_nulls=True), "zone_analysis", "unique:location_id"
         ),
-        _count_rows(
-            check_accepted_payment_codes(stg), "stg_yellow_trips", "accepted_values:payment_type_id"
-        ),
         _count_rows(
             check_daily_grain_unique(daily),
             "daily_summary",
             "unique_combination:pickup_date,pickup_borough",
         ),
-        _count_rows(check_no_negative_amounts(stg), "stg_yellow_trips", "no_negative_amounts"),
         _count_rows(check_rush_above_offpeak(hourly), "hourly_patterns", "rush_above_offpeak"),
         _count_rows(check_zone_activity_coherent(zone), "zone_analysis", "zone_activity_coherent"),
         _count_rows(check_manhattan_busiest(daily), "daily_summary", "manhattan_busiest_borough"),

@@ -109,3 +109,20 @@ def test_report_has_every_check(spark, data_root):
     fresh = [r for r in rows if r.check_name == "freshness"][0]
     assert fresh.status in ("pass", "warn")
     assert all(r.status == ("pass" if r.failures == 0 else ("warn" if r.check_name == "freshness" else "fail")) for r in rows)
+
+
+def test_report_row_checks_flag_bad_staging_rows(spark):
+    cols = checks.NOT_NULL_COLUMNS["stg_yellow_trips"]
+    base = spark.range(4).select("id", *[F.lit(1).alias(c) for c in cols])
+    stg = (
+        base.withColumn("vendor_id", F.when(F.col("id") == 0, F.lit(None)).otherwise(F.lit(1)))
+        .withColumn("payment_type_id", F.array(F.lit(7), F.lit(7), F.lit(9), F.lit(1))[F.col("id").cast("int") % 4])
+        .withColumn("fare_amount", F.when(F.col("id") == 3, F.lit(-1.0)).otherwise(F.lit(5.0)))
+        .withColumn("total_amount", F.lit(6.0))
+    )
+    got = {r.check_name: r.failures for r in checks._staging_row_checks(stg).collect()}
+    assert got["not_null:vendor_id"] == 1
+    assert got["not_null:trip_id"] == 0
+    assert got["accepted_values:payment_type_id"] == 2
+    assert got["no_negative_amounts"] == 1
+    assert len(got) == len(cols) + 2
