@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from farebox.functions.time import ntz
 from farebox.operators.joins import broadcast_if_small
 from farebox.operators.quality import null_counts, repeated_values, values_outside
-from farebox.plans import sqltext as Q
 from farebox.plans.marts import DAILY_SUMMARY_SQL, HOURLY_PATTERNS_SQL, ZONE_ANALYSIS_SQL
 from farebox.plans.staging import STAGED_TRIPS_SQL
 
