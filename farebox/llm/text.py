@@ -66,11 +66,12 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * powers(len(prefix), -1)[starts])
 
 
-def word_hashes(data: bytes, word_bytes: np.ndarray) -> np.ndarray:
-    """64-bit hashes, in order, of the maximal runs of ``word_bytes`` in ``data``
-    with A-Z taken as a-z."""
-    parts, at = [], 0
-    whole = np.frombuffer(data, np.uint8)
+def word_blocks(
+    data: bytes, word_bytes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Maximal runs of ``word_bytes``, block by block: the block's bytes, then each
+    word's hash (A-Z taken as a-z), start and end in the block."""
+    whole, at = np.frombuffer(data, np.uint8), 0
     while at < len(whole):
         end = min(len(whole), at + BLOCK)
         while end < len(whole) and word_bytes[whole[end]]:  # never cut a word
@@ -79,8 +80,14 @@ def word_hashes(data: bytes, word_bytes: np.ndarray) -> np.ndarray:
         inside = np.zeros(len(block) + 2, np.int8)
         inside[1:-1] = word_bytes[block]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        parts.append(span_hashes(prefix_hashes(_LOWER_VALUES[block]), edges[::2], edges[1::2]))
+        starts, ends = edges[::2], edges[1::2]
+        yield block, span_hashes(prefix_hashes(_LOWER_VALUES[block]), starts, ends), starts, ends
         at = end
+
+
+def word_hashes(data: bytes, word_bytes: np.ndarray) -> np.ndarray:
+    """64-bit hashes, in order, of the words of a text."""
+    parts = [hashes for _, hashes, _, _ in word_blocks(data, word_bytes)]
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
