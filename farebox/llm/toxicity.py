@@ -13,10 +13,10 @@ from farebox.llm.text import ALPHANUMERIC, BLOCK, LOWER, map_batches, prefix_has
 WINDOW, STRIDE = 32, 24
 HIDDEN = 8
 WORD_DIMS = CHAR_DIMS = 8
-# A fixed random direction per hashed pair of characters.
+# A fixed random direction per hashed group of characters.
 CHAR_VECTORS = np.random.default_rng(1).choice(np.array([-1, 1], np.float32), (4096, CHAR_DIMS))
 VOCABULARY = 1024
-PREFIX = 5
+PREFIX, SUFFIX = 5, 3
 PREFIX_BITS = 16
 THRESHOLD = 0.3
 
@@ -26,20 +26,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def word_inputs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash, the hash of its first ``PREFIX`` bytes, and the mean direction
-    of its character pairs."""
-    hashes, prefixes = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-    vectors = [np.empty((0, CHAR_DIMS), np.float32)]
-    for block, of_word, starts, ends in word_blocks(data, ALPHANUMERIC):
-        if not len(starts):
-            continue
-        low = np.append(LOWER[block], 0).astype(np.uint32)
-        pairs = CHAR_VECTORS[(low[:-1] | low[1:] << np.uint32(8)) * np.uint32(2654435761) >> np.uint32(20)]
-        pairs[~ALPHANUMERIC[block]] = 0
-        hashes.append(of_word)
-        prefixes.append(span_hashes(prefix_hashes(low[:-1].astype(np.uint64)), starts, np.minimum(starts + PREFIX, ends)))
-        vectors.append(np.add.reduceat(pairs, starts) / (ends - starts)[:, None].astype(np.float32))
-    return np.concatenate(hashes), np.concatenate(prefixes), np.concatenate(vectors)
+    """Each word's hash, and the hashes of its first ``PREFIX`` and last ``SUFFIX`` bytes."""
+    found = [(np.empty(0, np.uint64),) * 3]
+    for block, words, starts, ends in word_blocks(data, ALPHANUMERIC):
+        prefix = prefix_hashes(LOWER[block].astype(np.uint64) + np.uint64(1))
+        first = span_hashes(prefix, starts, np.minimum(starts + PREFIX, ends))
+        found.append((words, first, span_hashes(prefix, np.maximum(ends - SUFFIX, starts), ends)))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def window_starts(n_words: int) -> np.ndarray:
@@ -85,106 +78,111 @@ class ToxicityModel:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
 
-    def char_inputs(self, prefixes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        out = vectors.copy()
-        out[:, 0] = self.prefix_odds[prefixes >> np.uint64(64 - PREFIX_BITS)]
+    def char_inputs(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A vector per word from its first and last characters, (dimension, word)."""
+        out = (CHAR_VECTORS[first >> np.uint64(52)] + CHAR_VECTORS[last >> np.uint64(52)]).T / 2
+        out[0] = self.prefix_odds[first >> np.uint64(64 - PREFIX_BITS)]
         return out
 
+    # Arrays of the passes below are (feature, time, window): each step then works on
+    # long contiguous rows.
     def _run(self, x: np.ndarray, side: str, tape: list | None = None) -> np.ndarray:
-        """Hidden states (time, window, unit) for projected inputs ``x`` of one direction."""
-        u, h = self.p[f"state_{side}"], np.zeros((x.shape[1], HIDDEN), np.float32)
-        states = np.empty((x.shape[0], x.shape[1], HIDDEN), np.float32)
-        for t in range(len(x)) if side == "f" else range(len(x) - 1, -1, -1):
-            s = h @ u
-            gates = _sigmoid(x[t, :, : 2 * HIDDEN] + s[:, : 2 * HIDDEN])
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[t, :, 2 * HIDDEN :] + reset * s[:, 2 * HIDDEN :])
+        """Hidden states of one direction for its projected inputs."""
+        u, h = self.p[f"state_{side}"].T.copy(), np.zeros((HIDDEN, x.shape[2]), np.float32)
+        states = np.empty((HIDDEN, *x.shape[1:]), np.float32)
+        for t in range(x.shape[1]) if side == "f" else range(x.shape[1] - 1, -1, -1):
+            s = u @ h
+            gates = _sigmoid(x[: 2 * HIDDEN, t] + s[: 2 * HIDDEN])
+            keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+            new = np.tanh(x[2 * HIDDEN :, t] + reset * s[2 * HIDDEN :])
             if tape is not None:
-                tape.append((t, h, keep, reset, new, s[:, 2 * HIDDEN :]))
+                tape.append((t, h, keep, reset, new, s[2 * HIDDEN :]))
             h = new + keep * (h - new)
-            states[t] = h
+            states[:, t] = h
         return states
 
     def _pool(self, states: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scores = np.where(valid, states @ self.p["attend"], np.float32(-1e9))
+        scores = np.where(valid, np.tensordot(self.p["attend"], states, 1), np.float32(-1e9))
         weights = np.exp(scores - scores.max(axis=0))
         weights /= weights.sum(axis=0)
-        pooled = np.einsum("tb,tbd->bd", weights, states)
-        return weights, pooled, _sigmoid(pooled @ self.p["out"] + self.p["bias"][0])
+        pooled = (weights * states).sum(axis=1)
+        return weights, pooled, _sigmoid(self.p["out"] @ pooled + self.p["bias"][0])
 
-    def score(self, hashes: np.ndarray, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Probability per window [start, end) of a text's words; ``grams`` are their
-        character vectors."""
+    def score(self, hashes: np.ndarray, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Probability per window [start, end) of words; ``chars`` are their ``char_inputs``."""
         ids = self.word_ids(hashes)
         dims, projected = WORD_DIMS, {}
         for side in "fb":
             of_word = self.p["words"] @ self.p[f"in_{side}"][:dims] + self.p[f"bias_{side}"]
-            projected[side] = of_word[ids] + grams @ self.p[f"in_{side}"][dims:]
+            projected[side] = of_word.T[:, ids] + self.p[f"in_{side}"][dims:].T @ chars
         out = np.empty(len(starts), np.float32)
         for low in range(0, len(starts), 2048):
             first, last = starts[low : low + 2048], ends[low : low + 2048]
             at = first + np.arange(min(WINDOW, (last - first).max()))[:, None]
             valid = at < last
             at = np.minimum(at, len(ids) - 1)
-            states = np.concatenate([self._run(projected[side][at], side) for side in "fb"], axis=2)
+            states = np.concatenate([self._run(projected[side][:, at], side) for side in "fb"])
             out[low : low + 2048] = self._pool(states, valid)[2]
         return out
 
-    def fit(self, words: np.ndarray, grams: np.ndarray, valid: np.ndarray, labels: np.ndarray, epochs: int) -> None:
-        """Adam on log loss. ``words`` and ``valid`` are (window, time), ``grams`` are
-        (window, time, dimension)."""
+    def fit(self, words: np.ndarray, chars: np.ndarray, valid: np.ndarray, labels: np.ndarray, epochs: int) -> None:
+        """Adam on log loss. ``words`` and ``valid`` are (time, window), ``chars`` are
+        (dimension, time, window)."""
         rng = np.random.default_rng(11)
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         step = 0
         for _ in range(epochs):
             for rows in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 128)):
                 step += 1
-                for k, g in self._gradients(words[rows].T, grams[rows].transpose(1, 0, 2), valid[rows].T, labels[rows]).items():
+                gradients = self._gradients(words[:, rows], chars[:, :, rows], valid[:, rows], labels[rows])
+                for k, g in gradients.items():
                     g = np.clip(g, -1, 1) + 1e-4 * self.p[k]
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.001 * (g * g - square[k])
-                    self.p[k] -= (
-                        0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
-                    ).astype(np.float32)
+                    root = np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8
+                    self.p[k] -= (0.01 * (mean[k] / (1 - 0.9**step)) / root).astype(np.float32)
 
-    def _gradients(self, words: np.ndarray, grams: np.ndarray, valid: np.ndarray, labels: np.ndarray) -> dict:
+    def _gradients(self, words: np.ndarray, chars: np.ndarray, valid: np.ndarray, labels: np.ndarray) -> dict:
         p, n = self.p, len(labels)
-        x = np.concatenate([p["words"][words], grams], axis=2).astype(np.float32)
+        x = np.concatenate([p["words"].T[:, words], chars]).astype(np.float32)
         tapes = {side: [] for side in "fb"}
-        states = np.concatenate(
-            [self._run(x @ p[f"in_{s}"] + p[f"bias_{s}"], s, tapes[s]) for s in "fb"], axis=2
-        )
+        project = lambda s: np.tensordot(p[f"in_{s}"].T, x, 1) + p[f"bias_{s}"][:, None, None]
+        states = np.concatenate([self._run(project(s), s, tapes[s]) for s in "fb"])
         weights, pooled, predicted = self._pool(states, valid)
-        delta = (predicted - labels) / n
-        grads = {"out": delta @ pooled, "bias": np.array([delta.sum()], np.float32)}
-        d_pooled = delta[:, None] * p["out"]
-        d_score = weights * (np.einsum("bd,tbd->tb", d_pooled, states) - (d_pooled * pooled).sum(axis=1))
-        grads["attend"] = np.einsum("tb,tbd->d", d_score, states)
-        d_states = weights[..., None] * d_pooled + d_score[..., None] * p["attend"]
+        delta = (predicted - labels) / np.float32(n)
+        grads = {"out": pooled @ delta, "bias": np.array([delta.sum()], np.float32)}
+        d_pooled = p["out"][:, None] * delta
+        d_score = weights * ((d_pooled[:, None] * states).sum(axis=0) - (d_pooled * pooled).sum(axis=0))
+        grads["attend"] = (d_score * states).sum(axis=(1, 2))
+        d_states = weights * d_pooled[:, None] + p["attend"][:, None, None] * d_score
         d_x = np.zeros_like(x)
         for i, side in enumerate("fb"):
-            u, carried = p[f"state_{side}"], np.zeros((n, HIDDEN), np.float32)
-            d_u, d_in = np.zeros_like(u), np.zeros((len(x), n, 3 * HIDDEN), np.float32)
+            u, carried = p[f"state_{side}"], np.zeros((HIDDEN, n), np.float32)
+            d_u, d_in = np.zeros_like(u), np.zeros((3 * HIDDEN, len(words), n), np.float32)
             for t, before, keep, reset, new, s in reversed(tapes[side]):
-                d_h = carried + d_states[t, :, i * HIDDEN : (i + 1) * HIDDEN]
+                d_h = carried + d_states[i * HIDDEN : (i + 1) * HIDDEN, t]
                 d_new = d_h * (1 - keep) * (1 - new**2)
                 d_keep = d_h * (before - new) * keep * (1 - keep)
                 d_reset = d_new * s * reset * (1 - reset)
-                d_in[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-                d_s = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-                d_u += before.T @ d_s
-                carried = d_h * keep + d_s @ u.T
-            flat = d_in.reshape(-1, 3 * HIDDEN)
-            grads |= {f"state_{side}": d_u, f"in_{side}": x.reshape(len(flat), -1).T @ flat, f"bias_{side}": flat.sum(axis=0)}
-            d_x += d_in @ p[f"in_{side}"].T
+                d_in[:, t] = np.concatenate([d_keep, d_reset, d_new])
+                d_s = np.concatenate([d_keep, d_reset, d_new * reset])
+                d_u += before @ d_s.T
+                carried = d_h * keep + u @ d_s
+            grads |= {
+                f"state_{side}": d_u,
+                f"in_{side}": np.tensordot(x, d_in, ([1, 2], [1, 2])),
+                f"bias_{side}": d_in.sum(axis=(1, 2)),
+            }
+            d_x += np.tensordot(p[f"in_{side}"], d_in, 1)
         grads["words"] = np.zeros_like(p["words"])
-        np.add.at(grads["words"], words, d_x[..., :WORD_DIMS])
+        np.add.at(grads["words"], words, d_x[:WORD_DIMS].transpose(1, 2, 0))
         grads["words"][-1] = 0
         return grads
 
 
 def _log_odds(keys: list[np.ndarray], words: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys, their log odds for the toxic texts, and how often they occur.
+    """Distinct keys, their log odds for the toxic texts less 1.5 standard errors, and
+    how often they occur.
 
     A key counts once for each different word after it, so copies of a text count once.
     """
@@ -200,7 +198,8 @@ def _log_odds(keys: list[np.ndarray], words: list[np.ndarray], labels: np.ndarra
     clean[np.searchsorted(every, found[0][0])] = found[0][1]
     toxic[np.searchsorted(every, found[1][0])] = found[1][1]
     odds = np.log((toxic + 0.5) / (toxic.sum() + 1)) - np.log((clean + 0.5) / (clean.sum() + 1))
-    return every, odds, clean + toxic
+    error = np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+    return every, np.sign(odds) * np.maximum(np.abs(odds) - 1.5 * error, 0), clean + toxic
 
 
 def fit_toxicity_model(texts: list[str], labels: list[int], epochs: int = 12) -> ToxicityModel:
@@ -229,24 +228,24 @@ def fit_toxicity_model(texts: list[str], labels: list[int], epochs: int = 12) ->
     weight = np.append(np.clip(model.p["words"][:-1, 0], 0, None) ** 2, 0)
     prefix_weight = np.clip(model.prefix_odds, 0, None) ** 2
     rng = np.random.default_rng(3)
-    ids, grams, valid, marks = [], [], [], []
-    for (hashes, prefixes, vectors), label in zip(inputs, target, strict=True):
+    ids, chars, valid, marks = [], [], [], []
+    for (hashes, first, last), label in zip(inputs, target, strict=True):
         starts = window_starts(len(hashes))
         if not len(starts):
             continue
         known = model.word_ids(hashes)
-        vectors = model.char_inputs(prefixes, vectors)
-        sums = np.append(0, np.cumsum(np.maximum(weight[known], prefix_weight[prefixes >> shift])))
+        vectors = model.char_inputs(first, last)
+        sums = np.append(0, np.cumsum(np.maximum(weight[known], prefix_weight[first >> shift])))
         best = int(np.argmax(sums[np.minimum(starts + WINDOW, len(hashes))] - sums[starts]))
         for i in [best] if label else {best, *rng.integers(0, len(starts), 2).tolist()}:
             low, high = starts[i], min(starts[i] + WINDOW, len(hashes))
             pad = WINDOW - (high - low)
             ids.append(np.pad(known[low:high], (0, pad), constant_values=len(chosen)))
-            grams.append(np.pad(vectors[low:high], ((0, pad), (0, 0))))
+            chars.append(np.pad(vectors[:, low:high], ((0, 0), (0, pad))))
             valid.append(np.arange(WINDOW) < high - low)
             marks.append(label)
     if marks:
-        model.fit(np.array(ids), np.array(grams), np.array(valid), np.array(marks, np.float32), epochs)
+        model.fit(np.stack(ids, 1), np.stack(chars, 2), np.stack(valid, 1), np.array(marks, np.float32), epochs)
     return model
 
 
@@ -259,7 +258,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def make(batch: pa.RecordBatch) -> dict:
         scores = np.zeros(batch.num_rows)
-        held: list[tuple[int, np.ndarray, np.ndarray]] = []
+        held: list[tuple] = []
 
         def flush() -> None:
             if not held:
@@ -270,15 +269,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             of = np.repeat([x[0] for x in held], [len(x) for x in starts])
             first = np.concatenate([x + b for x, b in zip(starts, base, strict=True)])
             ends = np.minimum(first + WINDOW, np.repeat(base + sizes, [len(x) for x in starts]))
-            found = model.score(np.concatenate([x[1] for x in held]), np.concatenate([x[2] for x in held]), first, ends)
+            hashes, *ends_of_words = (np.concatenate([x[i] for x in held]) for i in (1, 2, 3))
+            found = model.score(hashes, model.char_inputs(*ends_of_words), first, ends)
             np.maximum.at(scores, of, found)
             held.clear()
 
         size = 0
         for i, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
-            hashes, prefixes, vectors = word_inputs(text or b"")
-            if len(hashes):
-                held.append((i, hashes, model.char_inputs(prefixes, vectors)))
+            inputs = word_inputs(text or b"")
+            if len(inputs[0]):
+                held.append((i, *inputs))
                 size += len(text)
             if size > BLOCK // 4:
                 flush()
