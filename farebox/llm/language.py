@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farebox.llm.samples import for_training, held_out, labelled_sample
 from farebox.llm.text import BLOCK, LOWER, map_batches
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 13
 UNDETERMINED = "und"
 
 
@@ -27,7 +27,7 @@ def ngram_counts(data: bytes) -> np.ndarray:
         if at + BLOCK + 2 <= len(whole):  # the next block begins with the last pair
             pairs = pairs[:-1]
         for codes in (pairs, triples | np.uint32(1 << 24)):
-            counts += np.bincount((codes * np.uint32(2654435761)) >> np.uint32(18), minlength=BUCKETS)
+            counts += np.bincount((codes * np.uint32(2654435761)) >> np.uint32(19), minlength=BUCKETS)
     return counts
 
 
