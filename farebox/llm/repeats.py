@@ -130,7 +130,7 @@ def _compared(contexts: DataFrame) -> DataFrame:
     return map_groups(contexts, "anchor", make, "row_key long, low long, high long")
 
 
-def _contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _contexts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes before (reversed) and after each wanted anchor."""
 
     def make(batch: pa.RecordBatch) -> dict:
@@ -149,8 +149,9 @@ def _contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         return {name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds, strict=True)}
 
     by_text = wanted.groupBy("row_key").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
+    # The same columns as the final join reads, so that one shuffle of the texts serves both.
     return map_batches(
-        texts.join(by_text, "row_key"),
+        keyed.join(by_text, "row_key").select("doc_id", "text", "row_key", "found"),
         make,
         "anchor long, row_key long, place long, before binary, after binary",
     )
@@ -185,7 +186,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     # One occurrence stands for all with the same surroundings.
     wanted = alike.select("anchor", "one.row_key", "one.place")
-    partial = _compared(_contexts(texts, wanted))
+    partial = _compared(_contexts(keyed, wanted))
     whole = (
         occurrences.join(alike.where("times > 1").select("anchor", "around", "times"), ["anchor", "around"], "left")
         .where("not mixed or times > 1")
