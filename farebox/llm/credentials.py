@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.text import map_batches
+from farebox.session import materialize
 
 # The fixed patterns, in the order in which spans with one start are listed: the
 # pattern, the group that must be long enough, and its least length.
@@ -175,7 +176,7 @@ def _examples(docs: DataFrame, limit: int) -> list:
                 kept.append((kind, value))
         return {"kind": pa.array([x[0] for x in kept], pa.string()), "value": pa.array([x[1] for x in kept], pa.string())}
 
-    strings = map_batches(docs.select("text"), make, "kind string, value string").distinct()
+    strings = materialize(map_batches(docs.select("text"), make, "kind string, value string").distinct(), "strings")
     parts = [strings.where(F.col("kind") == k).orderBy(F.md5("value"), "value").limit(limit) for k in ("", *PATTERNS)]
     out = parts[0]
     for part in parts[1:]:
