@@ -160,7 +160,7 @@ def rows_for_file(raw: DataFrame, names: Sequence[str] | None = None) -> DataFra
     only those path counts are matched against the names, inside one
     expression per path, so no join pairs rows with names.
     """
-    names = list(names) if names is not None else monthly_file_names()
+    names = list(dict.fromkeys(names if names is not None else monthly_file_names()))
     spark = raw.sparkSession
     per_path = raw.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("n"))
     wanted = F.array(*[F.lit(n) for n in names])
@@ -169,7 +169,7 @@ def rows_for_file(raw: DataFrame, names: Sequence[str] | None = None) -> DataFra
         F.explode(F.filter(wanted, lambda name: path.contains(F.lower(name)))).alias("file_name"), "n"
     )
     counts = matched.groupBy("file_name").agg(F.sum("n").alias("rows"))
-    listed = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "file_name string")
+    listed = spark.createDataFrame([(n,) for n in names], "file_name string")
     return listed.join(counts, "file_name", "left").select(
         "file_name", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )

@@ -1,14 +1,14 @@
 """Hourly pickup demand per zone: fit on history, forecast the next week.
 
 Model: for each zone and hour of the week, an expected count that blends
-the zone's own recent average at that hour with its overall recent rate
+the zone's own average at that hour, recent weeks counting most, with its overall rate
 shaped by the city-wide hour-of-week profile (pooling keeps sparse zones
 from being driven by noise). The point forecast is the median of a Poisson
 distribution with that mean, since the median minimises absolute error,
 the error measure (weighted absolute percentage error) forecasts are
 evaluated with.
 
-Everything is an aggregation over the training window; the forecast grid is
+Everything is an aggregation over the history; the forecast grid is
 generated per zone (168 hours each) and joined to the model on
 (zone, hour of week).
 """
@@ -39,21 +39,28 @@ def poisson_median(mean: Column) -> Column:
 
 
 def fit_demand_model(
-    stg: DataFrame, train_end: str, weeks: int = 8, own_weight: float = 0.5
+    stg: DataFrame, train_end: str, half_life_weeks: float = 6.0, own_weight: float = 0.5
 ) -> DataFrame:
-    """Expected pickups per (location_id, hour_of_week) from the ``weeks`` weeks
-    before ``train_end`` (exclusive): only trips before ``train_end`` are read."""
-    end = dt.datetime.fromisoformat(train_end)
-    start = end - dt.timedelta(days=7 * weeks)
+    """Expected pickups per (location_id, hour_of_week) from all trips before
+    ``train_end`` (exclusive). A trip's weight halves with every ``half_life_weeks``
+    of age, so the whole history counts and recent weeks count most."""
+    end = ntz(dt.datetime.fromisoformat(train_end).isoformat(sep=" "))
     pickup = F.col("pickup_datetime")
-    hist = stg.where(
-        (pickup >= ntz(start.isoformat(sep=" "))) & (pickup < ntz(end.isoformat(sep=" ")))
-        & F.col("pickup_location_id").isNotNull()
-    ).select(F.col("pickup_location_id").alias("location_id"), hour_of_week(pickup).alias("how"))
-    cell = hist.groupBy("location_id", "how").agg(F.count(F.lit(1)).alias("n"))
-    # Zone totals and the city-wide profile are aggregates of the cell counts.
-    zone_rate = cell.groupBy("location_id").agg(
-        (F.sum("n") / F.lit(float(weeks * HOURS_PER_WEEK))).alias("zone_rate")
+    decay = 0.5 ** (1.0 / half_life_weeks)
+    hist = stg.where((pickup < end) & F.col("pickup_location_id").isNotNull()).select(
+        F.col("pickup_location_id").alias("location_id"),
+        hour_of_week(pickup).alias("how"),
+        F.floor((F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(pickup.cast("timestamp")) - 1) / (7 * 86400)).alias("age"),
+    )
+    weekly = hist.groupBy("location_id", "how", "age").agg(F.count(F.lit(1)).alias("n"))
+    cell = weekly.groupBy("location_id", "how").agg(
+        F.sum(F.col("n") * F.pow(F.lit(decay), "age")).alias("n"), F.max("age").alias("oldest")
+    )
+    # The weight of one hour of the week in all weeks since the first trip.
+    weeks = (1 - F.pow(F.lit(decay), F.max(F.max("oldest")).over(Window.partitionBy()) + 1)) / (1 - decay)
+    # Zone totals and the city-wide profile are aggregates of the cell sums.
+    zone_rate = cell.groupBy("location_id").agg(F.sum("n").alias("zone_n"), weeks.alias("weeks")).select(
+        "location_id", "weeks", (F.col("zone_n") / (F.col("weeks") * HOURS_PER_WEEK)).alias("zone_rate")
     )
     profile = cell.groupBy("how").agg(F.sum("n").alias("how_n"))
     profile = profile.select(
@@ -61,7 +68,7 @@ def fit_demand_model(
         (F.col("how_n") * F.lit(float(HOURS_PER_WEEK)) / F.sum("how_n").over(Window.partitionBy())).alias("shape"),
     )
     grid = zone_rate.select(
-        "location_id", "zone_rate", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("how")
+        "location_id", "weeks", "zone_rate", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("how")
     )
     model = (
         grid.join(cell, ["location_id", "how"], "left")
@@ -69,7 +76,7 @@ def fit_demand_model(
         .select(
             "location_id",
             "how",
-            (F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(weeks))).alias("own_mean"),
+            (F.coalesce(F.col("n"), F.lit(0.0)) / F.col("weeks")).alias("own_mean"),
             (F.col("zone_rate") * F.coalesce(F.col("shape"), F.lit(0.0))).alias("pooled_mean"),
         )
     )
