@@ -12,7 +12,6 @@ from farebox.functions.rounding import pct_rounded
 from farebox.functions.time import file_month, minutes_between, ntz
 from farebox.operators.dedup import copies_per_key
 from farebox.plans import sqltext as Q
-from farebox.plans.staging import LATEST_TRIPS_SQL, VALID_TRIPS_SQL
 from farebox.operators.validity import invalid_trips, is_valid, reasons_column, valid_trips
 from farebox.schemas import LOADED_AT, NUMERIC_RAW_COLUMNS, RAW_COLUMNS, SOURCE_FILE, TRIP_KEY
 
@@ -318,8 +317,7 @@ ROWS_FOR_FILE_SQL = (
     + ") SELECT file_name, (SELECT count(*) FROM raw_trips WHERE contains(lower(_source_file), lower(file_name))) AS rows FROM names"
 )
 
-DEDUP_LATEST_TRIPS_SQL = LATEST_TRIPS_SQL
-VALID_TRIP_FILTER_SQL = VALID_TRIPS_SQL
+VALID_TRIPS_SQL = f"SELECT * FROM raw_trips WHERE len({_REASONS_SQL}) = 0"
 
 DUPLICATE_TRIP_REPORT_SQL = f"""
 SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, fare_amount,

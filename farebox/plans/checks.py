@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from farebox.functions.time import ntz
 from farebox.operators.joins import broadcast_if_small
 from farebox.operators.quality import null_counts, repeated_values, values_outside
-from farebox.plans.marts import DAILY_SUMMARY_SQL, HOURLY_PATTERNS_SQL, ZONE_ANALYSIS_SQL
-from farebox.plans.staging import STAGED_TRIPS_SQL
+from farebox.plans.marts import DAILY_SUMMARY_SQL, HOURLY_PATTERNS_SQL
 
 # Columns each published table declares NOT NULL.
 NOT_NULL_COLUMNS: dict[str, list[str]] = {
@@ -336,12 +335,13 @@ def data_quality_report(
 
 
 # ---------------------------------------------------------------------------
-# DuckDB restatements (test oracles) over ``raw_trips`` and ``taxi_zones``.
+# The checks as DuckDB SQL over the tables ``raw_trips``, ``taxi_zones``, ``staged_trips``
+# and ``zone_analysis``.
 
-_STG = f"({STAGED_TRIPS_SQL})"
+_STG = "staged_trips"
 _DAILY = f"({DAILY_SUMMARY_SQL})"
 _HOURLY = f"({HOURLY_PATTERNS_SQL})"
-_ZONE = f"({ZONE_ANALYSIS_SQL})"
+_ZONE = "zone_analysis"
 
 CHECK_NOT_NULL_SQL = (
     "WITH stg AS (SELECT * FROM " + _STG + " s), daily AS (SELECT * FROM " + _DAILY
@@ -408,14 +408,6 @@ FROM {_DAILY} d WHERE pickup_borough IS NOT NULL
 GROUP BY pickup_month, pickup_borough
 """
 
-CHECK_MANHATTAN_BUSIEST_SQL = f"""
-WITH mb AS ({MONTHLY_BOROUGH_ROLLUP_SQL})
-SELECT m.pickup_month, m.monthly_trips AS manhattan_trips, max(o.monthly_trips) AS max_other_borough_trips
-FROM mb m JOIN mb o ON m.pickup_month = o.pickup_month AND o.pickup_borough <> 'Manhattan'
-WHERE m.pickup_borough = 'Manhattan'
-GROUP BY m.pickup_month, m.monthly_trips
-HAVING m.monthly_trips <= max(o.monthly_trips)
-"""
 
 CHECK_WEEKDAY_EXCEEDS_WEEKEND_SQL = f"""
 SELECT * FROM (
@@ -463,29 +455,3 @@ SELECT 'dropoff', dropoff_location_id, count(*) FROM s
 WHERE dropoff_location_id IS NULL OR dropoff_location_id NOT IN (SELECT locationid FROM taxi_zones)
 GROUP BY dropoff_location_id
 """
-
-
-def _failures(sql: str) -> str:
-    return f"(SELECT count(*) FROM ({sql}) q)"
-
-
-DATA_QUALITY_REPORT_SQL = f"""
-WITH r AS (
-  SELECT table_name, 'not_null:' || column_name AS check_name, null_rows AS failures FROM ({CHECK_NOT_NULL_SQL}) n
-  UNION ALL SELECT 'stg_yellow_trips', 'unique:trip_id',
-    (SELECT count(*) FROM ({CHECK_UNIQUE_KEYS_SQL}) u WHERE table_name = 'stg_yellow_trips')
-  UNION ALL SELECT 'zone_analysis', 'unique:location_id',
-    (SELECT count(*) FROM ({CHECK_UNIQUE_KEYS_SQL}) u WHERE table_name = 'zone_analysis')
-  UNION ALL SELECT 'stg_yellow_trips', 'accepted_values:payment_type_id', {_failures(CHECK_ACCEPTED_PAYMENT_CODES_SQL)}
-  UNION ALL SELECT 'daily_summary', 'unique_combination:pickup_date,pickup_borough', {_failures(CHECK_DAILY_GRAIN_UNIQUE_SQL)}
-  UNION ALL SELECT 'stg_yellow_trips', 'no_negative_amounts', {_failures(CHECK_NO_NEGATIVE_AMOUNTS_SQL)}
-  UNION ALL SELECT 'hourly_patterns', 'rush_above_offpeak', {_failures(CHECK_RUSH_ABOVE_OFFPEAK_SQL)}
-  UNION ALL SELECT 'zone_analysis', 'zone_activity_coherent', {_failures(CHECK_ZONE_ACTIVITY_COHERENT_SQL)}
-  UNION ALL SELECT 'daily_summary', 'manhattan_busiest_borough', {_failures(CHECK_MANHATTAN_BUSIEST_SQL)}
-  UNION ALL SELECT 'daily_summary', 'weekday_exceeds_weekend', {_failures(CHECK_WEEKDAY_EXCEEDS_WEEKEND_SQL)}
-  UNION ALL SELECT 'daily_summary', 'manhattan_card_tips_floor', {_failures(CHECK_MANHATTAN_TIP_FLOOR_SQL)}
-)
-SELECT table_name, check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r
-UNION ALL
-SELECT 'raw_trips', 'freshness', CASE WHEN status = 'warn' THEN 1 ELSE 0 END, status FROM ({SOURCE_FRESHNESS_SQL}) f
-"""

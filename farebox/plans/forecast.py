@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.time import hour_start, ntz
+from farebox.functions.time import hour_start, minutes_between, ntz
 
 HOURS_PER_WEEK = 168
 
@@ -50,7 +50,7 @@ def fit_demand_model(
     hist = stg.where((pickup < end) & F.col("pickup_location_id").isNotNull()).select(
         F.col("pickup_location_id").alias("location_id"),
         hour_of_week(pickup).alias("how"),
-        F.floor((F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(pickup.cast("timestamp")) - 1) / (7 * 86400)).alias("age"),
+        F.floor((minutes_between(pickup, end) - 1) / (7 * 24 * 60)).alias("age"),
     )
     weekly = hist.groupBy("location_id", "how", "age").agg(F.count(F.lit(1)).alias("n"))
     cell = weekly.groupBy("location_id", "how").agg(

@@ -16,8 +16,6 @@ from farebox.functions.rounding import mean_rounded, pct_rounded, sum_money
 from farebox.functions.time import hour_start
 from farebox.operators.ranking import top_n_per_group
 from farebox.plans import sqltext as Q
-from farebox.plans.marts import ZONE_ANALYSIS_SQL
-from farebox.plans.staging import STAGED_TRIPS_SQL
 from farebox.schemas import CATEGORY_COLUMNS
 
 QUANTILE_ACCURACY = 10_000
@@ -313,9 +311,9 @@ def zone_hourly_demand(stg: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB restatements (test oracles) over ``raw_trips`` and ``taxi_zones``.
+# The reports as DuckDB SQL over ``staged_trips`` and ``zone_analysis``.
 
-_STG = f"({STAGED_TRIPS_SQL}) s"
+_STG = "staged_trips s"
 _M = "CAST(date_trunc('month', pickup_date) AS DATE)"
 
 WEEKDAY_HOUR_PROFILE_SQL = f"""
@@ -332,7 +330,7 @@ TOP_ZONES_BY_BOROUGH_SQL = f"""
 SELECT borough, CAST(zone_rank AS INTEGER) AS zone_rank, location_id, zone, trips_as_origin,
   trips_as_destination, total_zone_activity
 FROM (SELECT *, row_number() OVER (PARTITION BY borough ORDER BY total_zone_activity DESC, location_id) AS zone_rank
-      FROM ({ZONE_ANALYSIS_SQL}) z WHERE borough IS NOT NULL) r
+      FROM zone_analysis z WHERE borough IS NOT NULL) r
 WHERE zone_rank <= 5
 """
 

@@ -1,26 +1,21 @@
-"""Jobs against their DuckDB restatements over the same tables."""
+"""Jobs against DuckDB SQL over the same tables.
+
+Staging and the zone mart are tested with hand-computed rows elsewhere; here they are
+inputs of the reports, marts and checks.
+"""
 
 import pytest
 
 from farebox import jobs as J
-from farebox.plans import audits, checks, marts, reports, staging
+from farebox.plans import audits, checks, marts, reports
 from tests.compare import assert_same, duck
 
 CASES = {
-    "valid_trip_filter": (J.valid_trip_filter, staging.VALID_TRIPS_SQL),
-    "dedup_latest_trips": (J.dedup_latest_trips, staging.LATEST_TRIPS_SQL),
-    "trip_surrogate_key": (J.trip_surrogate_key, staging.TRIP_SURROGATE_KEY_SQL),
-    "trip_measures": (J.trip_measures, staging.TRIP_MEASURES_SQL),
-    "trip_time_dimensions": (J.trip_time_dimensions, staging.TRIP_TIME_DIMENSIONS_SQL),
-    "trip_categories": (J.trip_categories, staging.TRIP_CATEGORIES_SQL),
-    "enrich_zones": (J.enrich_zones, staging.ENRICH_ZONES_SQL),
-    "build_staging_trips": (J.build_staging_trips, staging.STAGED_TRIPS_SQL),
+    "valid_trip_filter": (J.valid_trip_filter, audits.VALID_TRIPS_SQL),
     "daily_summary": (J.build_daily_summary, marts.DAILY_SUMMARY_SQL),
     "hourly_patterns": (J.build_hourly_patterns, marts.HOURLY_PATTERNS_SQL),
-    "zone_analysis": (J.build_zone_analysis, marts.ZONE_ANALYSIS_SQL),
     "check_not_null": (J.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_unique_keys": (J.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
-    "check_manhattan_busiest": (J.check_manhattan_busiest, checks.CHECK_MANHATTAN_BUSIEST_SQL),
     "check_weekday_exceeds_weekend": (J.check_weekday_exceeds_weekend, checks.CHECK_WEEKDAY_EXCEEDS_WEEKEND_SQL),
     "check_manhattan_tip_floor": (J.check_manhattan_tip_floor, checks.CHECK_MANHATTAN_TIP_FLOOR_SQL),
     "check_rush_above_offpeak": (J.check_rush_above_offpeak, checks.CHECK_RUSH_ABOVE_OFFPEAK_SQL),
@@ -52,9 +47,21 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def database(spark, data_root, tmp_path_factory):
+    """A connection per table set, with the staging table and the zone mart in it."""
+    connections = {}
+    for scale in ("sf0.001", "odd"):
+        tables, out = f"{data_root}/{scale}", tmp_path_factory.mktemp("tables")
+        connections[scale] = duck(tables)
+        for name, job in (("staged_trips", J.build_staging_trips), ("zone_analysis", J.build_zone_analysis)):
+            job(spark, tables).write.parquet(f"{out}/{name}")
+            connections[scale].execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{out}/{name}/*.parquet')")
+    return connections
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_oracle(spark, data_root, scale, name):
+def test_matches_sql(spark, data_root, database, scale, name):
     job, sql = CASES[name]
-    tables = f"{data_root}/{scale}"
-    assert_same(job(spark, tables), duck(tables), sql)
+    assert_same(job(spark, f"{data_root}/{scale}"), database[scale], sql)

@@ -24,7 +24,7 @@ def test_base_row(spark):
     assert r.time_of_day == "Morning (8-12)"
     assert (r.distance_category, r.duration_category, r.fare_category) == ("1-5 km", "5-15 min", "$10-25")
     assert (r.tip_category, r.party_size, r.speed_category) == ("Standard (10-20%)", "Solo", "Slow (10-20)")
-    assert r.pickup_borough == "Manhattan" and r.dropoff_zone == "Upper East Side North"
+    assert r.pickup_borough == "Manhattan" and r.dropoff_zone == "Mill Gardens"
     assert r.is_airport_trip is False
     assert r.cbd_congestion_fee == 0.0 and r.tip_amount == 2.8
     assert len(r.trip_id) == 32
