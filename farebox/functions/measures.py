@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farebox import rules as R
 from farebox.functions.rounding import rounded_ratio, to_units
-from farebox.functions.time import minutes_between
 
 
 def no_nan(col: Column) -> Column:
@@ -34,10 +33,6 @@ def passengers(col: Column) -> Column:
     return F.coalesce(to_int(col), F.lit(0))
 
 
-def trip_minutes(pickup: Column, dropoff: Column) -> Column:
-    return minutes_between(pickup, dropoff)
-
-
 def speed_kmh(miles: Column, minutes: Column) -> Column:
     """Rounded km/h; 0 for a zero-minute trip."""
     return F.round(div_or_zero(km(miles), minutes / F.lit(60.0)), 2)

@@ -13,11 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_half_away(col: Column, dp: int) -> Column:
-    """Round a double to ``dp`` decimals, ties away from zero (Spark's HALF_UP)."""
-    return F.round(col, dp)
-
-
 def to_units(col: Column, scale: int = 2) -> Column:
     """A decimal value as a whole number of 10^-scale units (cents for scale 2).
 

@@ -30,11 +30,6 @@ def month_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
-def month_start_ts(ts: Column) -> Column:
-    """First day of the month at 00:00:00, as timestamp_ntz."""
-    return month_start(ts).cast("timestamp_ntz")
-
-
 def hour_start(ts: Column) -> Column:
     """The wall-clock hour a timestamp falls in, as timestamp_ntz."""
     return F.make_timestamp_ntz(

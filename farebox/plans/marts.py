@@ -24,46 +24,6 @@ from farebox.functions.rounding import (
     to_units,
 )
 
-DAILY_COLUMNS = [
-    "pickup_month",
-    "pickup_date",
-    "pickup_day_of_week",
-    "is_weekend",
-    "pickup_borough",
-    "total_trips",
-    "total_passengers",
-    "avg_nb_passengers",
-    "avg_distance_km",
-    "avg_duration_min",
-    "avg_fare_per_km",
-    "avg_tip_amount_card",
-    "avg_tip_pct_card",
-    "avg_total_amount",
-    "total_revenue",
-    "airport_trips",
-    "airport_trip_pct",
-]
-
-HOURLY_COLUMNS = [
-    "pickup_month",
-    "pickup_hour",
-    "time_of_day",
-    "is_rush_hour",
-    "is_weekend",
-    "total_trips",
-    "total_passengers",
-    "avg_distance_km",
-    "avg_duration_min",
-    "avg_speed_kmh",
-    "avg_fare",
-    "avg_fare_per_km",
-    "avg_total_amount",
-    "total_revenue",
-    "avg_tip_pct_card",
-    "airport_trips",
-    "airport_trip_pct",
-]
-
 ZONE_COLUMNS = [
     "location_id",
     "borough",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from farebox.schemas import RAW_SCHEMA, ZONE_SCHEMA
 # projection is wide; HotSpot does not JIT-compile a method over 8000 bytes of
 # bytecode, so whole-stage code generation is limited to methods the JIT will
 # compile (larger plans fall back to per-operator generated code, which is
-# split into small methods). Measured: 3.5x faster staging.
+# split into small methods).
 JOB_RUNTIME_CONF = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -53,7 +54,10 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir`` (or the
-    checkpoint folder set on the SparkContext)."""
+    checkpoint folder set on the SparkContext). A session in local mode that names
+    none gets a temporary folder."""
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        use_local_checkpoint_dir_if_unset(spark)
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
@@ -87,9 +91,9 @@ def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ZONE_SCHEMA).parquet(path)
 
 
-def use_local_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> None:
-    """For local runs and tests only: point checkpoints at ``folder`` when the
-    session names no checkpoint folder."""
+def use_local_checkpoint_dir_if_unset(spark: SparkSession, folder: str | None = None) -> None:
+    """For local runs and tests only: point checkpoints at ``folder``, by default a new
+    temporary one, when the session names no checkpoint folder."""
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return
-    spark.sparkContext.setCheckpointDir(folder)
+    spark.sparkContext.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farebox-checkpoints-"))
