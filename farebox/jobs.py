@@ -43,6 +43,10 @@ def _latest(spark: SparkSession, tables: str) -> DataFrame:
     return staging.dedup_latest_trips(_raw(spark, tables))
 
 
+def _trip_keys(spark: SparkSession, tables: str) -> DataFrame:
+    return staging.distinct_trips(_raw(spark, tables))
+
+
 # -- staging steps -----------------------------------------------------------
 
 def valid_trip_filter(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,7 +67,7 @@ def dedup_latest_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_surrogate_key(spark: SparkSession, tables: str) -> DataFrame:
-    return staging.trip_surrogate_key(_latest(spark, tables))
+    return staging.trip_surrogate_key(_trip_keys(spark, tables))
 
 
 def trip_measures(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +75,7 @@ def trip_measures(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_time_dimensions(spark: SparkSession, tables: str) -> DataFrame:
-    return staging.trip_time_dimensions(_latest(spark, tables))
+    return staging.trip_time_dimensions(_trip_keys(spark, tables))
 
 
 def trip_categories(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,7 +83,7 @@ def trip_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def enrich_zones(spark: SparkSession, tables: str) -> DataFrame:
-    return staging.enrich_zones_of_trips(_latest(spark, tables), _zones(spark, tables))
+    return staging.enrich_zones_of_trips(_trip_keys(spark, tables), _zones(spark, tables))
 
 
 def build_staging_trips(spark: SparkSession, tables: str) -> DataFrame:
@@ -203,7 +207,7 @@ def borough_flow_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_routes_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.top_routes_by_month(staged_trips(spark, tables))
+    return reports.top_routes_by_month(staging.staged_keys(_trip_keys(spark, tables)))
 
 
 def monthly_kpi_trend(spark: SparkSession, tables: str) -> DataFrame:
@@ -223,7 +227,7 @@ def cbd_fee_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def low_volume_days(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.low_volume_days(staged_trips(spark, tables))
+    return reports.low_volume_days(staging.staged_keys(_trip_keys(spark, tables)))
 
 
 def approx_fare_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -239,11 +243,13 @@ def tip_rate_by_distance_bucket(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_demand_by_service_zone(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.hourly_demand_by_service_zone(staged_trips(spark, tables))
+    return reports.hourly_demand_by_service_zone(
+        staging.staged_keys(_trip_keys(spark, tables), _zones(spark, tables))
+    )
 
 
 def zone_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.zone_hourly_demand(staged_trips(spark, tables))
+    return reports.zone_hourly_demand(staging.staged_keys(_trip_keys(spark, tables)))
 
 
 # -- raw audits --------------------------------------------------------------
@@ -352,7 +358,7 @@ def demand_forecast_zone_hour(
     forecasts the following week for zones active since ``zones_from``."""
     from farebox.plans import forecast
 
-    stg = staged_trips(spark, tables)
+    stg = staging.staged_keys(_trip_keys(spark, tables))
     model_path = new_work_dir(spark, "demand_model")
     forecast.fit_demand_model(stg, horizon_start).write.mode("overwrite").parquet(model_path)
     model = spark.read.parquet(model_path)

@@ -31,3 +31,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_key_only_jobs_shuffle_only_the_trip_key(spark, data_root):
+    import re
+
+    from farebox import jobs
+
+    for job in (jobs.zone_hourly_demand, jobs.low_volume_days, jobs.top_routes_by_month):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"tip_amount|_loaded_at|_source_file|airport_fee", plan)
