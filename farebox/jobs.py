@@ -335,7 +335,7 @@ def stream_daily_borough_counts(spark: SparkSession, tables: str) -> DataFrame:
 
     work = new_work_dir(spark, "daily_counts_stream")
     daily_borough_counts(_raw_stream(spark, tables), _zones(spark, tables), f"{work}/counts", f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/counts")
+    return spark.read.parquet(f"{work}/counts").select("pickup_date", "pickup_borough", "trips")
 
 
 def stream_zone_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
@@ -343,7 +343,7 @@ def stream_zone_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
 
     work = new_work_dir(spark, "zone_hourly_stream")
     zone_hourly_pickups(_raw_stream(spark, tables), f"{work}/counts", f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/counts")
+    return spark.read.parquet(f"{work}/counts").select("location_id", "hour_start", "trips")
 
 
 # -- forecasting ---------------------------------------------------------------

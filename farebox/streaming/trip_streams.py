@@ -2,13 +2,16 @@
 
 Sources are folders of raw Parquet files; each micro-batch takes newly
 arrived files. No watermark is used: raw pickup times are wall-clock values
-and loads arrive months late, so no row may be dropped for lateness. State
-(seen trip keys) is kept in the checkpointed state store; on large tables use
-the RocksDB state store provider so it spills to local disk.
+and loads arrive months late, so no row may be dropped for lateness. What a
+stream must remember (the trips seen so far) is a table partitioned by pickup
+date, of which a batch reads and rewrites only the dates it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +19,16 @@ from farebox import rules as R
 from farebox.functions.time import hour_start
 from farebox.operators.dedup import latest_per_key
 from farebox.operators.joins import broadcast_if_small
-from farebox.operators.validity import is_valid, reasons_column, valid_trips
+from farebox.operators.validity import reasons_column, valid_trips
 from farebox.schemas import LOADED_AT, RAW_COLUMNS, RAW_SCHEMA, SOURCE_FILE, TRIP_KEY
-from farebox.session import materialize
-from farebox.sources.raw_table import read_raw_table
 
 
 def raw_stream(
-    spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int = 500
 ) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir).select(*RAW_COLUMNS)
 
 
@@ -54,16 +53,12 @@ def validate_and_route(
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for path, outcome in ((clean_path, "valid"), (quarantine_path, "rejected")):
-                (
-                    batch.where(F.col("outcome") == outcome)
-                    .write.mode("overwrite")
-                    .parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-                )
-        finally:
-            batch.unpersist()
+        for path, outcome in ((clean_path, "valid"), (quarantine_path, "rejected")):
+            (
+                batch.where(F.col("outcome") == outcome)
+                .write.mode("overwrite")
+                .parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+            )
 
     _run(tagged.writeStream.foreachBatch(route), checkpoint)
 
@@ -77,6 +72,69 @@ def read_routed(spark: SparkSession, *paths: str) -> DataFrame:
     return out
 
 
+def _finished_merge(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The merged rows of this batch, if an earlier attempt wrote them completely."""
+    try:
+        done = spark.read.schema("id long").parquet(f"{folder}/done")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    return None if done.where(F.col("id") == batch_id).isEmpty() else spark.read.parquet(f"{folder}/rows")
+
+
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions that ``rows`` hold. Rows are range-partitioned first, so each
+    task writes a contiguous run of partitions: few files each, and none whole in one task."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        rows.repartitionByRange(n, *columns, *[c for c in rows.columns if c not in columns][:2])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(path)
+    )
+
+
+def _merge_batch(
+    rows: DataFrame, batch_id: int, table_path: str, checkpoint: str, combine: Callable[[DataFrame], DataFrame], buckets: int
+) -> DataFrame:
+    """Merge a batch of trips into the stored table and return all rows of the
+    partitions (pickup date and hash bucket of the trip key) that it touches.
+
+    The merged rows are written beside the stream's checkpoint before the table is
+    changed. If the batch is interrupted while partitions are being replaced, its replay
+    finds them there and publishes them again, so stored rows are never lost. Two
+    folders take turns, as a batch is only replayed until the next one starts.
+    """
+    spark = rows.sparkSession
+    folder = f"{checkpoint.rstrip('/')}/merged-{batch_id % 2}"
+    merged = _finished_merge(spark, folder, batch_id)
+    if merged is None:
+        rows = rows.withColumns(
+            {
+                "pickup_date": F.to_date("tpep_pickup_datetime"),
+                "key_bucket": F.pmod(F.xxhash64(*TRIP_KEY), F.lit(buckets)).cast("int"),
+            }
+        )
+        stored = read_stored(spark, table_path)
+        if stored is not None:
+            # At most (days x buckets) values.
+            touched = rows.select("pickup_date", "key_bucket").distinct().collect()
+            pairs = F.concat_ws("/", F.col("pickup_date").cast("string"), F.col("key_bucket").cast("string"))
+            rows = rows.unionByName(
+                stored.where(
+                    F.col("pickup_date").isin(sorted({t.pickup_date for t in touched}))
+                    & pairs.isin([f"{t.pickup_date.isoformat()}/{t.key_bucket}" for t in touched])
+                )
+            )
+        combine(rows).write.mode("overwrite").parquet(f"{folder}/rows")
+        spark.range(batch_id, batch_id + 1, 1, 1).write.mode("overwrite").parquet(f"{folder}/done")
+        merged = spark.read.parquet(f"{folder}/rows")
+    _replace_partitions(merged, table_path, "pickup_date", "key_bucket")
+    return merged
+
+
 def upsert_latest(
     stream: DataFrame,
     table_path: str,
@@ -87,106 +145,77 @@ def upsert_latest(
     """Maintain one row per valid trip key, the latest loaded copy, in a table
     partitioned by pickup date and ``buckets`` hash buckets of the trip key.
 
-    Each micro-batch is de-duplicated, merged with the stored rows of only the
-    (date, bucket) partitions it touches (partition pruning), and those
-    partitions are rewritten (dynamic partition overwrite). The trip key holds
-    the pickup time, so a key never spans two partitions. Raise ``buckets`` on
-    large tables so one late row rewrites a slice of a day, not the whole day.
-    The merge is idempotent, so a replayed batch gives the same table.
+    Each micro-batch is merged with the stored rows of only the partitions it touches,
+    and those are replaced. The trip key holds the pickup time, so a key never spans two
+    partitions. Raise ``buckets`` on large tables so one late row rewrites a slice of a
+    day, not the whole day. An interrupted batch is completed by its replay.
     """
-    spark = stream.sparkSession
+    keys = [*TRIP_KEY, "pickup_date", "key_bucket"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(valid_trips(batch, rules), TRIP_KEY, [LOADED_AT, SOURCE_FILE])
-        latest = latest.withColumns(
-            {
-                "pickup_date": F.to_date("tpep_pickup_datetime"),
-                "key_bucket": F.pmod(F.xxhash64(*TRIP_KEY), F.lit(buckets)).cast("int"),
-            }
-        )
-        # The partitions a batch touches: at most (days x buckets) rows.
-        touched = [
-            (r.pickup_date, r.key_bucket)
-            for r in latest.select("pickup_date", "key_bucket").distinct().collect()
-        ]
-        if not touched:
-            return
-        current = read_stored(spark, table_path)
-        if current is not None:
-            dates = sorted({d for d, _ in touched})
-            slots = sorted({b for _, b in touched})
-            pairs = F.concat_ws("/", F.col("pickup_date").cast("string"), F.col("key_bucket").cast("string"))
-            wanted = [f"{d.isoformat()}/{b}" for d, b in touched]
-            stored = current.where(
-                F.col("pickup_date").isin(dates) & F.col("key_bucket").isin(slots) & pairs.isin(wanted)
-            )
-            latest = latest_per_key(
-                stored.unionByName(latest),
-                TRIP_KEY + ["pickup_date", "key_bucket"],
-                [LOADED_AT, SOURCE_FILE],
-            )
-        # Materialise before overwriting the partitions the merge read from,
-        # then range-partition so each task writes a contiguous run of
-        # partitions: few files per partition, no partition whole in one task.
-        merged = materialize(latest, "upsert_batch")
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            merged.repartitionByRange(n, "pickup_date", "key_bucket", "tpep_pickup_datetime")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pickup_date", "key_bucket")
-            .parquet(table_path)
-        )
+        latest = lambda rows: latest_per_key(rows, keys, [LOADED_AT, SOURCE_FILE])
+        _merge_batch(valid_trips(batch, rules), batch_id, table_path, checkpoint, latest, buckets)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_stored(spark: SparkSession, table_path: str) -> DataFrame | None:
-    raw = read_raw_table(spark, table_path)
-    if raw is None:
-        return None
-    return spark.read.parquet(table_path)
+    """The table at ``table_path``, or None before its first batch with rows."""
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _count_trips(
+    stream: DataFrame, table_path: str, checkpoint: str, rules: R.TripRules, count: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep ``count`` of the distinct valid trips of each pickup date up to date.
 
+    The trip keys seen so far are stored beside the checkpoint. A batch adds its own and
+    recounts the dates it touches, so late rows count and copies count once.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        keys = valid_trips(batch, rules).select(*TRIP_KEY)
+        trips = _merge_batch(keys, batch_id, f"{checkpoint.rstrip('/')}/trips", checkpoint, DataFrame.distinct, 1)
+        _replace_partitions(count(trips), table_path, "pickup_date")
 
-def distinct_valid_trips(stream: DataFrame, rules: R.TripRules = R.DEFAULT_RULES) -> DataFrame:
-    """Valid rows, one per trip key (the first copy seen; copies agree on every
-    column the counts below use)."""
-    return stream.where(is_valid(rules)).dropDuplicates(TRIP_KEY)
+    _run(stream.writeStream.foreachBatch(publish), checkpoint)
 
 
 def daily_borough_counts(
     stream: DataFrame, zones: DataFrame, table_path: str, checkpoint: str,
     rules: R.TripRules = R.DEFAULT_RULES,
 ) -> None:
-    """Running count of distinct valid trips per pickup date and pickup borough.
-
-    The result (one row per date and borough) is rewritten whole after every
-    micro-batch; it is small and the rewrite is idempotent on replay.
-    """
+    """Running count of distinct valid trips per pickup date and pickup borough, in a
+    table partitioned by pickup date."""
     lookup = broadcast_if_small(zones.select("locationid", F.col("borough").alias("pickup_borough")))
-    trips = distinct_valid_trips(stream, rules)
-    enriched = trips.join(lookup, trips.pulocationid == lookup.locationid, "left")
-    counts = enriched.groupBy(
-        F.to_date("tpep_pickup_datetime").alias("pickup_date"), "pickup_borough"
-    ).agg(F.count(F.lit(1)).alias("trips"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    def count(trips: DataFrame) -> DataFrame:
+        enriched = trips.join(lookup, trips.pulocationid == lookup.locationid, "left")
+        return enriched.groupBy("pickup_date", "pickup_borough").agg(F.count(F.lit(1)).alias("trips"))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _count_trips(stream, table_path, checkpoint, rules, count)
 
 
 def zone_hourly_pickups(
     stream: DataFrame, table_path: str, checkpoint: str, rules: R.TripRules = R.DEFAULT_RULES
 ) -> None:
-    """Event-time hourly pickup counts per zone, late rows included."""
-    trips = distinct_valid_trips(stream, rules).where(F.col("pulocationid").isNotNull())
-    counts = trips.groupBy(
-        F.col("pulocationid").alias("location_id"),
-        hour_start(F.col("tpep_pickup_datetime")).alias("hour_start"),
-    ).agg(F.count(F.lit(1)).alias("trips"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    """Event-time hourly pickup counts per zone, late rows included, in a table
+    partitioned by pickup date."""
+
+    def count(trips: DataFrame) -> DataFrame:
+        return (
+            trips.where(F.col("pulocationid").isNotNull())
+            .groupBy(
+                "pickup_date",
+                F.col("pulocationid").alias("location_id"),
+                hour_start(F.col("tpep_pickup_datetime")).alias("hour_start"),
+            )
+            .agg(F.count(F.lit(1)).alias("trips"))
+        )
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _count_trips(stream, table_path, checkpoint, rules, count)

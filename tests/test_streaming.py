@@ -91,3 +91,41 @@ def test_later_copy_replaces_emitted_one(spark, scratch):
     rows = spark.read.parquet(table).collect()
     assert len(rows) == 1 and rows[0].tip_amount == 3.0
     assert spark.read.schema(RAW_SCHEMA).parquet(src).count() == 2
+
+
+def test_batch_stopped_while_replacing_partitions_loses_no_rows(spark, scratch, monkeypatch):
+    from tests.rows import raw_rows
+    import datetime as dt
+    import pytest
+
+    src, table, checkpoint = (os.path.join(scratch, x) for x in ("src", "latest", "cp"))
+    raw_rows(spark, [{"fare_amount": 5.0}, {"fare_amount": 6.0}]).coalesce(1).write.parquet(src)
+    TS.upsert_latest(stream_of(spark, src), table, checkpoint)
+    later = {"fare_amount": 7.0, "_loaded_at": dt.datetime(2024, 5, 1)}
+    raw_rows(spark, [later]).coalesce(1).write.mode("append").parquet(src)
+
+    def stop_midway(rows, path, *columns):
+        # As when the process ends after the old partition is gone and before the new one is there.
+        spark.read.parquet(path).where("false").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).parquet(path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TS, "_replace_partitions", stop_midway)
+        with pytest.raises(Exception, match="stopped"):
+            TS.upsert_latest(stream_of(spark, src), table, checkpoint)
+    assert spark.read.parquet(table).count() == 0
+    TS.upsert_latest(stream_of(spark, src), table, checkpoint)
+    assert sorted(r.fare_amount for r in spark.read.parquet(table).collect()) == [5.0, 6.0, 7.0]
+
+
+def test_merged_copies_do_not_pile_up(spark, scratch):
+    from tests.rows import raw_rows
+
+    src, table, checkpoint = (os.path.join(scratch, x) for x in ("src", "latest", "cp"))
+    for fare in range(1, 5):
+        raw_rows(spark, [{"fare_amount": float(fare)}]).coalesce(1).write.mode("append").parquet(src)
+    TS.upsert_latest(stream_of(spark, src), table, checkpoint)
+    assert spark.read.parquet(table).count() == 4
+    assert len([x for x in os.listdir(checkpoint) if x.startswith("merged")]) == 2
