@@ -9,10 +9,13 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import audits, checks, marts, reports, staging
-from farebox.session import apply_job_settings, materialize, new_work_dir, read_raw, read_zone_table
+from farebox.schemas import LOADED_AT, SOURCE_FILE
+from farebox.session import apply_job_settings, checkpoint_root, materialize, new_work_dir, read_raw, read_zone_table
 from farebox.sources import landing
 
 AS_OF = "2026-04-20 00:00:00"
@@ -27,16 +30,22 @@ def _zones(spark: SparkSession, tables: str) -> DataFrame:
     return read_zone_table(spark, f"{tables}/taxi_zones.parquet")
 
 
-def staged_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Staging built from the folder's raw trips and zones (lazy)."""
-    return staging.build_staging_trips(_raw(spark, tables), _zones(spark, tables))
+def staged_trips(spark: SparkSession, tables: str, measures: Sequence[str] | None = None) -> DataFrame:
+    """Staging built from the folder's raw trips and zones (lazy), whole or with only the
+    named measures."""
+    return staging.build_staging_trips(_raw(spark, tables), _zones(spark, tables), measures=measures)
+
+
+def _daily(spark: SparkSession, tables: str) -> DataFrame:
+    return marts.daily_summary(staged_trips(spark, tables, marts.DAILY_MEASURES))
 
 
+def _hourly(spark: SparkSession, tables: str) -> DataFrame:
+    return marts.hourly_patterns(staged_trips(spark, tables, marts.HOURLY_MEASURES))
 
-def _staged_once(spark: SparkSession, tables: str) -> DataFrame:
-    """Staging computed once and written to the shared checkpoint folder, for
-    jobs that read it several times."""
-    return materialize(staged_trips(spark, tables), "staging")
+
+def _zone_activity(spark: SparkSession, tables: str) -> DataFrame:
+    return marts.zone_analysis(staged_trips(spark, tables, marts.ZONE_MEASURES))
 
 
 def _latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,28 +104,37 @@ def build_staging_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- marts -------------------------------------------------------------------
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return materialize(df, name)
+def _publish(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None) -> DataFrame:
+    """Replace the table ``name`` in the ``warehouse`` folder and read it back. Without a
+    folder, the application's own one under the checkpoint folder is used."""
+    root = warehouse or f"{checkpoint_root(spark)}/warehouse-{spark.sparkContext.applicationId}"
+    path = f"{root.rstrip('/')}/{name}"
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.parquet(path)
 
 
-def build_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return _publish(spark, marts.daily_summary(staged_trips(spark, tables)), "daily_summary")
+def build_daily_summary(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Replaces the table ``daily_summary`` in full."""
+    return _publish(spark, _daily(spark, tables), "daily_summary", warehouse)
 
 
-def build_hourly_patterns(spark: SparkSession, tables: str) -> DataFrame:
-    published = _publish(spark, marts.hourly_patterns(staged_trips(spark, tables)), "hourly_patterns")
+def build_hourly_patterns(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Replaces the table ``hourly_patterns`` in full."""
+    published = _publish(spark, _hourly(spark, tables), "hourly_patterns", warehouse)
     return published.orderBy("pickup_month", "is_weekend", "pickup_hour")
 
 
-def build_zone_analysis(spark: SparkSession, tables: str) -> DataFrame:
-    published = _publish(spark, marts.zone_analysis(staged_trips(spark, tables)), "zone_analysis")
+def build_zone_analysis(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Replaces the table ``zone_analysis`` in full."""
+    published = _publish(spark, _zone_activity(spark, tables), "zone_analysis", warehouse)
     return published.orderBy(published.total_zone_activity.desc(), "location_id")
 
 
 def _marts(spark: SparkSession, tables: str):
-    """Staging and the three marts, each computed once: the marts are small
-    (one row per day and borough, hour, or zone) and feed several checks."""
-    stg = _staged_once(spark, tables)
+    """Staging with what marts and checks read, and the three marts, each computed once:
+    the marts are small (one row per day and borough, hour, or zone)."""
+    read = {*marts.DAILY_MEASURES, *marts.HOURLY_MEASURES, *marts.ZONE_MEASURES, LOADED_AT, SOURCE_FILE}
+    stg = materialize(staged_trips(spark, tables, sorted(read)), "staging")
     return (
         stg,
         materialize(marts.daily_summary(stg), "daily_summary"),
@@ -135,44 +153,43 @@ def check_not_null(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, tables: str) -> DataFrame:
-    stg = _staged_once(spark, tables)
-    return checks.check_unique_keys(stg, marts.zone_analysis(stg))
+    return checks.check_unique_keys(staged_trips(spark, tables, []), _zone_activity(spark, tables))
 
 
 def check_accepted_payment_codes(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_accepted_payment_codes(staged_trips(spark, tables))
+    return checks.check_accepted_payment_codes(staged_trips(spark, tables, ["payment_type_id"]))
 
 
 def check_daily_grain_unique(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_daily_grain_unique(marts.daily_summary(staged_trips(spark, tables)))
+    return checks.check_daily_grain_unique(_daily(spark, tables))
 
 
 def check_no_negative_amounts(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_no_negative_amounts(staged_trips(spark, tables))
+    return checks.check_no_negative_amounts(staged_trips(spark, tables, ["total_amount"]))
 
 
 def check_rush_above_offpeak(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_rush_above_offpeak(marts.hourly_patterns(staged_trips(spark, tables)))
+    return checks.check_rush_above_offpeak(_hourly(spark, tables))
 
 
 def check_zone_activity_coherent(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_zone_activity_coherent(marts.zone_analysis(staged_trips(spark, tables)))
+    return checks.check_zone_activity_coherent(_zone_activity(spark, tables))
 
 
 def check_manhattan_busiest(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_manhattan_busiest(marts.daily_summary(staged_trips(spark, tables)))
+    return checks.check_manhattan_busiest(_daily(spark, tables))
 
 
 def check_weekday_exceeds_weekend(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_weekday_exceeds_weekend(marts.daily_summary(staged_trips(spark, tables)))
+    return checks.check_weekday_exceeds_weekend(_daily(spark, tables))
 
 
 def check_manhattan_tip_floor(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_manhattan_tip_floor(marts.daily_summary(staged_trips(spark, tables)))
+    return checks.check_manhattan_tip_floor(_daily(spark, tables))
 
 
 def monthly_borough_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.monthly_borough_rollup(marts.daily_summary(staged_trips(spark, tables)))
+    return checks.monthly_borough_rollup(_daily(spark, tables))
 
 
 def source_freshness(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
@@ -189,21 +206,21 @@ def mart_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def zone_reference_check(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.zone_reference_check(staged_trips(spark, tables), _zones(spark, tables))
+    return checks.zone_reference_check(staged_trips(spark, tables, []), _zones(spark, tables))
 
 
 # -- reports -----------------------------------------------------------------
 
 def weekday_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.weekday_hour_profile(_staged_once(spark, tables))
+    return reports.weekday_hour_profile(staged_trips(spark, tables, ["speed_kmh"]))
 
 
 def top_zones_by_borough(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.top_zones_by_borough(marts.zone_analysis(staged_trips(spark, tables)))
+    return reports.top_zones_by_borough(_zone_activity(spark, tables))
 
 
 def borough_flow_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.borough_flow_matrix(staged_trips(spark, tables))
+    return reports.borough_flow_matrix(staged_trips(spark, tables, ["trip_distance_km", "total_amount"]))
 
 
 def top_routes_by_month(spark: SparkSession, tables: str) -> DataFrame:
@@ -211,19 +228,19 @@ def top_routes_by_month(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def monthly_kpi_trend(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.monthly_kpi_trend(staged_trips(spark, tables))
+    return reports.monthly_kpi_trend(staged_trips(spark, tables, ["payment_type_id", "tip_percentage", "total_amount"]))
 
 
 def payment_mix_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.payment_mix_by_month(staged_trips(spark, tables))
+    return reports.payment_mix_by_month(staged_trips(spark, tables, ["payment_type_id", "tip_amount", "total_amount"]))
 
 
 def airport_trips_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.airport_trips_summary(staged_trips(spark, tables))
+    return reports.airport_trips_summary(staged_trips(spark, tables, ["tolls_amount", "total_amount"]))
 
 
 def cbd_fee_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.cbd_fee_summary(staged_trips(spark, tables))
+    return reports.cbd_fee_summary(staged_trips(spark, tables, ["cbd_congestion_fee"]))
 
 
 def low_volume_days(spark: SparkSession, tables: str) -> DataFrame:
@@ -231,15 +248,16 @@ def low_volume_days(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_fare_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.approx_fare_quantiles(staged_trips(spark, tables))
+    return reports.approx_fare_quantiles(staged_trips(spark, tables, []))
 
 
 def category_mix_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.category_mix_by_month(staged_trips(spark, tables))
+    return reports.category_mix_by_month(staged_trips(spark, tables, ["distance_category", "tip_category", "party_size", "speed_category"]))
 
 
 def tip_rate_by_distance_bucket(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.tip_rate_by_distance_bucket(staged_trips(spark, tables))
+    measures = ["distance_category", "payment_type_id", "tip_percentage", "tip_category"]
+    return reports.tip_rate_by_distance_bucket(staged_trips(spark, tables, measures))
 
 
 def hourly_demand_by_service_zone(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,6 +45,27 @@ ZONE_COLUMNS = [
 ]
 
 
+# The measures of staging that each mart reads, besides what follows from the trip key.
+DAILY_MEASURES = [
+    "passenger_count",
+    "trip_distance_km",
+    "fare_per_km",
+    "payment_type_id",
+    "tip_amount",
+    "tip_percentage",
+    "total_amount",
+]
+HOURLY_MEASURES = [
+    "passenger_count",
+    "trip_distance_km",
+    "speed_kmh",
+    "payment_type_id",
+    "tip_percentage",
+    "total_amount",
+]
+ZONE_MEASURES = ["passenger_count", "trip_distance_km", "payment_type_id", "tip_percentage", "total_amount"]
+
+
 def _card(col: str):
     return F.when(F.col("payment_type_id") == R.CARD_PAYMENT, F.col(col))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox import rules as R
-from farebox.functions.rounding import mean_rounded, pct_rounded, sum_money
+from farebox.functions.rounding import mean_rounded, pct_rounded, rounded_ratio, sum_money, to_units
 from farebox.functions.time import hour_start
 from farebox.operators.ranking import top_n_per_group
 from farebox.plans import sqltext as Q
@@ -27,14 +27,23 @@ def _month():
 
 def weekday_hour_profile(stg: DataFrame) -> DataFrame:
     """Trips, trips per calendar day, speed and fare per (day of week, hour)."""
-    cells = stg.groupBy("pickup_day_of_week", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        mean_rounded(F.col("speed_kmh"), 1).alias("avg_speed_kmh"),
-        mean_rounded(F.col("fare_amount"), 2).alias("avg_fare"),
+    speed, fare = to_units(F.col("speed_kmh")), to_units(F.col("fare_amount"))
+    # Trips are read once; both parts below roll up these rows, 24 a day at most.
+    hours = stg.groupBy("pickup_date", "pickup_day_of_week", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(speed).alias("speed"),
+        F.count(speed).alias("speed_n"),
+        F.sum(fare).alias("fare"),
+        F.count(fare).alias("fare_n"),
+    )
+    cells = hours.groupBy("pickup_day_of_week", "pickup_hour").agg(
+        F.sum("n").alias("trips"),
+        rounded_ratio(F.sum("speed"), F.sum("speed_n") * 100, 1).alias("avg_speed_kmh"),
+        rounded_ratio(F.sum("fare"), F.sum("fare_n") * 100, 2).alias("avg_fare"),
     )
     # At most seven rows: one per day of week.
     days = (
-        stg.select("pickup_day_of_week", "pickup_date")
+        hours.select("pickup_day_of_week", "pickup_date")
         .distinct()
         .groupBy("pickup_day_of_week")
         .agg(F.count(F.lit(1)).alias("days"))

@@ -4,11 +4,14 @@ Staging and the zone mart are tested with hand-computed rows elsewhere; here the
 inputs of the reports, marts and checks.
 """
 
+import os
+
 import pytest
 
 from farebox import jobs as J
 from farebox.plans import audits, checks, marts, reports
-from tests.compare import assert_same, duck
+from farebox.schemas import LOADED_AT, RAW_COLUMNS, TRIP_KEY
+from tests.compare import TABLES, assert_same, duck
 
 CASES = {
     "valid_trip_filter": (J.valid_trip_filter, audits.VALID_TRIPS_SQL),
@@ -47,21 +50,33 @@ CASES = {
 }
 
 
+def without_open_ties(tables: str, folder: str) -> str:
+    """The tables, but of copies of a trip that were loaded at one time and differ, only
+    one version: which of them staging keeps is open. Exact repeats stay."""
+    for name in set(TABLES) - {"raw_trips"}:
+        os.symlink(f"{tables}/{name}.parquet", f"{folder}/{name}.parquet")
+    version = f"dense_rank() OVER (PARTITION BY {', '.join([*TRIP_KEY, LOADED_AT])} ORDER BY {', '.join(RAW_COLUMNS)})"
+    duck(tables).execute(f"COPY (SELECT * FROM raw_trips QUALIFY {version} = 1) TO '{folder}/raw_trips.parquet'")
+    return folder
+
+
 @pytest.fixture(scope="module")
 def database(spark, data_root, tmp_path_factory):
-    """A connection per table set, with the staging table and the zone mart in it."""
+    """Per table set its folder and a connection that has the staging table and zone mart, too."""
     connections = {}
     for scale in ("sf0.001", "odd"):
-        tables, out = f"{data_root}/{scale}", tmp_path_factory.mktemp("tables")
-        connections[scale] = duck(tables)
+        tables = without_open_ties(f"{data_root}/{scale}", str(tmp_path_factory.mktemp(scale)))
+        out, connection = tmp_path_factory.mktemp("tables"), duck(tables)
         for name, job in (("staged_trips", J.build_staging_trips), ("zone_analysis", J.build_zone_analysis)):
             job(spark, tables).write.parquet(f"{out}/{name}")
-            connections[scale].execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{out}/{name}/*.parquet')")
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{out}/{name}/*.parquet')")
+        connections[scale] = tables, connection
     return connections
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(spark, data_root, database, scale, name):
+def test_matches_sql(spark, database, scale, name):
     job, sql = CASES[name]
-    assert_same(job(spark, f"{data_root}/{scale}"), database[scale], sql)
+    tables, connection = database[scale]
+    assert_same(job(spark, tables), connection, sql)
