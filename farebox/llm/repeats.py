@@ -157,6 +157,16 @@ def _contexts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _merged(lows: np.ndarray, highs: np.ndarray) -> list[tuple[int, int]]:
+    """The maximal runs that spans cover; spans that touch share a run."""
+    if not len(lows):
+        return []
+    order = np.argsort(lows)
+    lows, reach = lows[order], np.maximum.accumulate(highs[order])
+    gaps = np.flatnonzero(lows[1:] > reach[:-1])
+    return list(zip(lows[[0, *gaps + 1]].tolist(), reach[[*gaps, -1]].tolist(), strict=True))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a 200-byte string that also starts anywhere else.
 
@@ -195,14 +205,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = whole.union(partial).groupBy("row_key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
     def make(batch: pa.RecordBatch) -> dict:
-        out = []
-        for data, found in zip(texts_as_bytes(batch["text"]), batch["spans"].to_pylist(), strict=True):
-            runs, parts, at = [], [], 0
-            for low, high in sorted((s["low"], min(s["high"], len(data))) for s in found or ()):
-                if runs and low <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], high)
-                else:
-                    runs.append([low, high])
+        spans, out = batch["spans"], []
+        ends = np.cumsum(spans.value_lengths().fill_null(0).to_numpy())
+        lows, highs = (x.to_numpy() for x in spans.flatten().flatten())
+        for data, first, last in zip(texts_as_bytes(batch["text"]), [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            runs, parts, at = _merged(lows[first:last], np.minimum(highs[first:last], len(data))), [], 0
             for low, high in runs:
                 parts.append(data[at:low])
                 at = high
