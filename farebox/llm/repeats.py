@@ -8,16 +8,32 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.text import BLOCK, BYTE_VALUES, map_batches, map_groups, prefix_hashes, span_hashes, texts_as_bytes
+from farebox.llm.text import (
+    BLOCK,
+    BYTE_VALUES,
+    map_batches,
+    map_groups,
+    mix,
+    powers,
+    prefix_hashes,
+    span_hashes,
+    texts_as_bytes,
+)
 from farebox.session import materialize
 
 LENGTH = 200
 # Strings of this many bytes anchor the comparison.
 ANCHOR = 64
 _CHOICES = LENGTH - ANCHOR + 1
+# The surroundings of an anchor are at most this long.
+_AROUND = _CHOICES - 1 + LENGTH
+# An anchor with more occurrences than this is compared in blocks of as many.
+GROUP = 4096
+# There, strings are first compared in runs of neighbouring starts.
+_RUN = 12
 
 
 def anchors(data: bytes) -> np.ndarray:
@@ -130,6 +146,13 @@ def _compared(contexts: DataFrame) -> DataFrame:
     return map_groups(contexts, "anchor", make, "row_key long, low long, high long")
 
 
+def _with_anchors(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts with their wanted anchors as ``found``."""
+    by_text = wanted.groupBy("row_key").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
+    # The same columns as the final join reads, so that one shuffle of the texts serves both.
+    return keyed.join(by_text, "row_key").select("doc_id", "text", "row_key", "found")
+
+
 def _contexts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes before (reversed) and after each wanted anchor."""
 
@@ -148,13 +171,120 @@ def _contexts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
         return {name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds, strict=True)}
 
-    by_text = wanted.groupBy("row_key").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
-    # The same columns as the final join reads, so that one shuffle of the texts serves both.
     return map_batches(
-        keyed.join(by_text, "row_key").select("doc_id", "text", "row_key", "found"),
-        make,
-        "anchor long, row_key long, place long, before binary, after binary",
+        _with_anchors(keyed, wanted), make, "anchor long, row_key long, place long, before binary, after binary"
+    )
+
+
+def _blocks(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Surroundings of the wanted anchors, up to ``GROUP`` in a row.
+
+    ``around`` holds ``_AROUND`` bytes for each, with the anchor always at the same
+    offset; those in [first, last) are text.
+    """
+    size = GROUP
+
+    def make(batch: pa.RecordBatch) -> dict:
+        rows = []
+        for key, data, found in zip(
+            batch["row_key"].to_pylist(), texts_as_bytes(batch["text"]), batch["found"].to_pylist(), strict=True
+        ):
+            for x in (one["place"] for one in found):
+                low, high = _surroundings(x, len(data))
+                first = low - x + _CHOICES - 1
+                padded = (bytes(first) + data[low:high]).ljust(_AROUND, b"\0")
+                rows.append((key, x, first, first + high - low, padded))
+        parts = [list(zip(*rows[i : i + size], strict=True)) for i in range(0, len(rows), size)]
+        out = {
+            name: pa.array([part[i] for part in parts], pa.list_(pa.int64()))
+            for i, name in enumerate(("row_keys", "places", "first", "last"))
+        }
+        return {**out, "around": pa.array([b"".join(part[4]) for part in parts], pa.binary())}
+
+    schema = "row_keys array<long>, places array<long>, first array<long>, last array<long>, around binary"
+    return map_batches(_with_anchors(keyed, wanted), make, schema)
+
+
+def _run_hashes(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per occurrence and run of ``width`` neighbouring strings of ``LENGTH`` bytes that
+    hold the anchor: the hash of what they share, and whether that lies in the text.
+
+    Column 0 starts with the string that begins at the anchor. Equal hashes in different
+    columns are not expected, as a byte's weight depends on its distance to the anchor.
+    """
+    data = np.frombuffer(block["around"], np.uint8).reshape(-1, _AROUND)
+    sums = np.zeros((len(data), _AROUND + 1), np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers(_AROUND), axis=1, out=sums[:, 1:])
+    nearest = np.arange(0, _CHOICES, width)
+    farthest = np.minimum(nearest + width, _CHOICES) - 1
+    start, end = _CHOICES - 1 - nearest, _AROUND - farthest
+    inside = (start >= np.array(block["first"])[:, None]) & (end <= np.array(block["last"])[:, None])
+    return mix(sums[:, end] - sums[:, start]), inside
+
+
+def _held(block: dict, width: int) -> np.ndarray:
+    """Which runs of a block are among its ``held`` hashes."""
+    hashes, inside = _run_hashes(block, width)
+    return inside & np.isin(hashes, np.array(block["held"], np.int64).view(np.uint64))
+
+
+def _single_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _with_repeated(blocks: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """Blocks with the hashes of their runs that occur more than once in all ``rows``.
+
+    Each block counts its own first, so that a hash has at most one row per block. Rows
+    that come with the hashes of wider runs count only what lies in these.
+    """
+    narrow = "held" in rows.columns
+
+    def make(batch: pa.RecordBatch) -> dict:
+        ids, keys, times = [], [], []
+        for block in _single_rows(batch):
+            hashes, inside = _run_hashes(block, width)
+            if narrow:
+                inside &= np.repeat(_held(block, _RUN), _RUN, axis=1)[:, :_CHOICES]
+            found, counts = np.unique(hashes[inside], return_counts=True)
+            ids.append(np.full(len(found), block["block"], np.int64))
+            keys.append(found.view(np.int64))
+            times.append(counts.astype(np.int64))
+        return {k: np.concatenate(v) for k, v in (("block", ids), ("hash", keys), ("times", times))}
+
+    counted = map_batches(rows, make, "block long, hash long, times long")
+    held = (
+        counted.withColumn("total", F.sum("times").over(Window.partitionBy("hash")))
+        .where("total > 1")
+        .groupBy("block")
+        .agg(F.collect_list("hash").alias("held"))
     )
+    return blocks.join(held, "block")
+
+
+def _compared_in_blocks(blocks: DataFrame) -> DataFrame:
+    """Repeated spans around anchors with any number of occurrences.
+
+    No task needs all occurrences of an anchor: strings are compared by hash, and only
+    those in a run whose common part is repeated.
+    """
+
+    def make(batch: pa.RecordBatch) -> dict:
+        keys, lows, highs = [], [], []
+        for block in _single_rows(batch):
+            held = _held(block, 1)
+            some = held.any(axis=1)
+            # All these strings hold the anchor, so together they cover one span.
+            nearest, farthest = held.argmax(axis=1), _CHOICES - 1 - held[:, ::-1].argmax(axis=1)
+            places = np.array(block["places"], np.int64)
+            keys.append(np.array(block["row_keys"], np.int64)[some])
+            lows.append((places - farthest)[some])
+            highs.append((places - nearest + LENGTH)[some])
+        return {k: np.concatenate(v) for k, v in (("row_key", keys), ("low", lows), ("high", highs))}
+
+    in_runs = _with_repeated(blocks, blocks, _RUN)
+    return map_batches(_with_repeated(blocks, in_runs, 1), make, "row_key long, low long, high long")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -169,7 +299,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Only anchors are shuffled, not all suffixes. Anchors that occur once end there. If all
     occurrences share their whole surroundings, these are repeated. The remaining
     surroundings are sorted into a suffix array per anchor, whose common-prefix tree gives
-    all maximal repeats.
+    all maximal repeats. Anchors with more than ``GROUP`` occurrences are spread over
+    tasks instead, which compare hashes of the strings around them.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     texts = keyed.where(F.octet_length("text") >= LENGTH).select("row_key", "text")
@@ -178,15 +309,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found.groupBy("anchor")
         .agg(F.count("*").alias("times"), (F.min("around") != F.max("around")).alias("mixed"))
         .where("times > 1")
-        .select("anchor", "mixed")
+        .select("anchor", "mixed", (F.col("times") > GROUP).alias("common"))
     )
     occurrences = materialize(found.join(repeated, "anchor"), "repeated_anchors")
-    alike = occurrences.where("mixed").groupBy("anchor", "around").agg(
+    alike = occurrences.where("mixed").groupBy("anchor", "around", "common").agg(
         F.count("*").alias("times"), F.min(F.struct("row_key", "place")).alias("one")
     )
     # One occurrence stands for all with the same surroundings.
-    wanted = alike.select("anchor", "one.row_key", "one.place")
-    partial = _compared(_contexts(keyed, wanted))
+    wanted = alike.select("anchor", "one.row_key", "one.place", "common")
+    partial = _compared(_contexts(keyed, wanted.where("not common")))
+    if not occurrences.where("mixed and common").isEmpty():
+        blocks = _blocks(keyed, wanted.where("common")).withColumn("block", F.monotonically_increasing_id())
+        partial = partial.union(_compared_in_blocks(materialize(blocks, "common_surroundings")))
     whole = (
         occurrences.join(alike.where("times > 1").select("anchor", "around", "times"), ["anchor", "around"], "left")
         .where("not mixed or times > 1")

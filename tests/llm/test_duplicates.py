@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from farebox.llm import repeats
 from farebox.llm.components import connected_components
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.repeats import LENGTH, remove_repeats
@@ -78,8 +79,7 @@ def test_near_duplicates_odd_rows(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
-def test_repeats_equal_brute_force(spark):
-    docs = made_up_documents()
+def check_repeats(spark, docs):
     data = {i: (text or "").encode() for i, text in docs}
     starts = {}
     for i, x in data.items():
@@ -100,6 +100,28 @@ def test_repeats_equal_brute_force(spark):
     assert sum(map(sum, covered.values())) > 5000
 
 
+def test_repeats_equal_brute_force(spark):
+    check_repeats(spark, made_up_documents())
+
+
+def test_no_task_gets_all_occurrences_of_a_common_passage(spark, monkeypatch):
+    sizes = []
+
+    def watched(rows, key, make, schema, map_groups=repeats.map_groups):
+        sizes.append(rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0)
+        return map_groups(rows, key, make, schema)
+
+    monkeypatch.setattr(repeats, "map_groups", watched)
+    monkeypatch.setattr(repeats, "GROUP", 6, raising=False)
+    # Invented texts that share parts of different lengths of one passage.
+    rng = random.Random(8)
+    passage = " ".join(words(rng, 90))
+    parts = [passage[rng.randrange(150) : 350 + rng.randrange(150)] for _ in range(40)]
+    texts = [f"{' '.join(words(rng, 20))} {part} {' '.join(words(rng, 20))}" for part in parts]
+    check_repeats(spark, [*made_up_documents(), *enumerate([*texts, *parts], 1000)])
+    assert max(sizes) <= 6
+
+
 def test_repeats_of_copied_rows_and_empty_tables(spark):
     rows = remove_repeats(frame(spark, [(1, "q" + "z" * 198 + "y"), (1, "q" + "z" * 198 + "y"), (None, None)])).collect()
     assert sorted(r.n_removed for r in rows) == [0, 200, 200]
