@@ -15,6 +15,9 @@ from farebox.llm.text import ALPHANUMERIC, map_batches, mix, shingle_hashes, tex
 ITEMS, BLOCK_ITEMS = 1000, 16
 _SCALE = 1 << 16
 _K1, _B = 1.2, 0.75
+SHINGLE = 5
+# In a shorter part, one changed word can void more than half of the shingles.
+_SHORT = 3 * SHINGLE - 1
 
 
 def _terms(words: np.ndarray) -> np.ndarray:
@@ -30,6 +33,16 @@ class Item:
     answer: np.ndarray
 
 
+def edits(part: np.ndarray, text: np.ndarray) -> int:
+    """The fewest words to change, add or drop so that ``part`` stands somewhere in ``text``."""
+    steps = np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, np.int64)
+    for word in part:
+        best = np.concatenate([[row[0] + 1], np.minimum(row[1:] + 1, row[:-1] + (text != word))])
+        row = np.minimum.accumulate(best - steps) + steps
+    return int(row.min())
+
+
 class ItemIndex:
     """A BM25 inverted index of test items, with the largest score per block of items.
 
@@ -84,8 +97,22 @@ class ItemIndex:
                         yield self.items[number], int(first[i]), int(first[i]) + 2 * stride, score / _SCALE
 
 
-def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
-    return len(np.intersect1d(part, passage, assume_unique=True)) / len(part) if len(part) else 1.0
+def overlap(part: np.ndarray, passage: np.ndarray) -> float:
+    """The share of a part's five-word shingles that a passage holds, both given as words.
+
+    For a part of less than 14 words, the share of its words and word pairs (any two in
+    order) that the closest stretch of the passage keeps counts if it is larger: from
+    three words on, one changed, added or dropped word leaves at least half of them.
+    """
+    if not len(part):
+        return 1.0
+    # A part shorter than a shingle is one by itself.
+    wanted = shingle_hashes(part, SHINGLE)
+    share = len(np.intersect1d(wanted, shingle_hashes(passage, min(SHINGLE, len(part))), assume_unique=True)) / len(wanted)
+    if share < 1 and 1 < len(part) < _SHORT:
+        kept = len(part) - edits(part, passage)
+        share = max(share, kept * (kept + 1) / (len(part) * (len(part) + 1)))
+    return share
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_overlap: float = 0.5) -> DataFrame:
@@ -93,8 +120,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_ov
 
     ``items`` needs ``item_id, question, answer``. Every overlapping passage of every
     document is a BM25 query; each item it retrieves with ``threshold`` of the item's own
-    score is verified: the passage must hold ``min_overlap`` of the five-word shingles of
-    the question and as much of the answer. A pair is returned once, with its best score.
+    score is verified: the passage must hold ``min_overlap`` of the question and as
+    much of the answer, as measured by ``overlap``. A pair is returned once, with its best score.
     Words are runs of letters and digits in any case. Null or empty texts hold nothing;
     items without a word are never found, and an empty question or answer counts as held.
     """
@@ -123,8 +150,8 @@ def _leaks_of(docs: DataFrame, rows: list, threshold: float, min_overlap: float)
             Item(
                 r.item_id,
                 _terms(words(f"{r.question or ''} {r.answer or ''}")),
-                shingle_hashes(words(r.question), 5),
-                shingle_hashes(words(r.answer), 5),
+                words(r.question),
+                words(r.answer),
             )
             for r in rows
         ]
@@ -135,12 +162,7 @@ def _leaks_of(docs: DataFrame, rows: list, threshold: float, min_overlap: float)
         for doc_id, data in zip(batch["doc_id"].to_pylist(), texts_as_bytes(batch["text"]), strict=True):
             text = word_hashes(data, ALPHANUMERIC)
             for item, first, last, score in index.search(_terms(text), threshold):
-                # A part shorter than a shingle is one by itself.
-                near = text[first : last + 1]
-                held = [
-                    _overlap(part, np.unique(np.concatenate([shingle_hashes(near, size) for size in range(1, 6)])))
-                    for part in (item.question, item.answer)
-                ]
+                held = [overlap(part, text[first : last + 1]) for part in (item.question, item.answer)]
                 if min(held) >= min_overlap:
                     out.append((doc_id, item.item_id, score, *held))
         columns = list(zip(*out, strict=True)) or [[]] * 5
