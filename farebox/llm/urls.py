@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from typing import NamedTuple
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from farebox.llm.components import connected_components
 
@@ -47,6 +49,22 @@ def address(host: Column, path: Column) -> Column:
     return F.when(host != "", F.concat(bare, F.regexp_replace(path, "/+$", "")))
 
 
+@F.udf(StringType())
+def _joined(base: str | None, target: str | None) -> str | None:
+    try:
+        return urljoin(base, target) if base and target else None
+    except ValueError:  # such as an unclosed bracket in the host
+        return None
+
+
+def link_target(source: Column, target: Column) -> Column:
+    """The full url of a link on the page ``source``; null if it can't be read as one."""
+    host, path = host_and_path(source)
+    # The scheme is not part of an address; a known one lets any url serve as the base.
+    joined = _joined(F.concat(F.lit("http://"), host, path), target)
+    return F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), target).otherwise(joined)
+
+
 def _matching_rule(host: Column, path: Column, rules: tuple[Rule, ...], value) -> Column:
     """``value(rule)`` of the longest rule that fits, else null."""
     found = [
@@ -66,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: Dat
     query, fragment or a trailing slash, or that redirects, refresh tags or canonical
     links connect over any number of steps. An allowed alias wins over a blocked one;
     without either the url is allowed. Null urls and urls without ``://`` have an empty
-    host and path, no aliases and are allowed. Relative link targets are ignored.
+    host and path, no aliases and are allowed. Relative targets start from the page's url.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).select(
@@ -85,6 +103,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: Dat
     )
     if redirects is not None:
         linked = linked.union(redirects.select("source", "target"))
+    linked = linked.select("source", link_target(F.col("source"), F.col("target")).alias("target"))
     edges = linked.select(
         address(*host_and_path(F.col("source"))).alias("a"), address(*host_and_path(F.col("target"))).alias("b")
     )
