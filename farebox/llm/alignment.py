@@ -211,7 +211,7 @@ def _tokens_of(texts: list[str], byte_level: str, pieces: str):
     of_word = np.repeat(np.arange(len(texts)), [len(x) for x in words])
     if not len(rows):
         return [(np.empty(0, np.int64),) * 3] * 2, np.zeros(len(texts), bool)
-    differs = np.bincount(of_word, cache.columns[2].values[rows], minlength=len(texts)) > 0
+    differs = np.bincount(of_word, cache.columns[2].take(rows)[0], minlength=len(texts)) > 0
     sides = []
     for column, token_lengths in zip(cache.columns[:2], lengths, strict=True):
         ids, counts = column.take(rows)

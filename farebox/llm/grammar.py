@@ -46,21 +46,26 @@ class Grammar:
         return out[start - skipped : end - skipped]
 
 
+def _hashed(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+
+
 def _frequent_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the pairs that occur often enough, the distinct pairs, and which one
     stands at each place; the most frequent pair has the highest number."""
-    hashed = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-    places = np.flatnonzero(np.bincount(hashed, minlength=1 << _HASH_BITS)[hashed] >= LEAST_USES)
+    hashed = _hashed(pairs)
+    places = np.flatnonzero((np.bincount(hashed, minlength=1 << _HASH_BITS) >= LEAST_USES)[hashed])
     distinct, counts = np.unique(pairs[places], return_counts=True)
     distinct, counts = distinct[counts >= LEAST_USES], counts[counts >= LEAST_USES]
     if not len(distinct):
         return places[:0], distinct, places[:0]
-    found = np.minimum(np.searchsorted(distinct, pairs[places]), len(distinct) - 1)
-    held = distinct[found] == pairs[places]
-    order = np.argsort(counts, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return places[held], distinct[order], rank[found[held]]
+    distinct = distinct[np.argsort(counts, kind="stable")]
+    # Of pairs with the same hash the most frequent one is taken; the others wait a round.
+    slots = np.zeros(1 << _HASH_BITS, np.int64)
+    np.maximum.at(slots, _hashed(distinct), np.arange(len(distinct)))
+    rank = slots[hashed[places]]
+    held = distinct[rank] == pairs[places]
+    return places[held], distinct, rank[held]
 
 
 def _without_overlaps(places: np.ndarray, rank: np.ndarray) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,14 +13,20 @@ from tokenizers import Tokenizer
 # Neither a byte-level nor a piece vocabulary joins a character to a single space after
 # it, so texts can be cut before such a space without changing their tokens.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
+# Letters, then punctuation other than an apostrophe: two runs to any byte-level tokenizer.
+_PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 # Words are forgotten once they hold this many characters.
 _REMEMBERED = 8 << 20
 
 
 def words_of(text: str) -> list[str]:
     """Cut a text at every single space between two other characters."""
-    return _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
+    if (
+        "  " in text or " \n" in text or "\n " in text or text[:1].isspace() or text[-1:].isspace()
+        or not text.replace("\n", "").isprintable()  # there may be other white space
+    ):
+        return _CUT.split(text)
+    return text.split(" ")
 
 
 def pieces_of(text: str, size: int) -> Iterator[str]:
@@ -34,28 +42,40 @@ class Ragged:
     """Rows of numbers of different lengths, kept end to end."""
 
     def __init__(self) -> None:
-        self.values, self.ends = np.empty(0, np.int64), np.zeros(1, np.int64)
+        self.values, self.ends, self.n_rows = np.empty(0, np.int32), np.zeros(1, np.int64), 0
 
     def append(self, values: np.ndarray, lengths: np.ndarray) -> None:
-        self.values = np.concatenate([self.values, values])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        size, n_rows = int(self.ends[self.n_rows]), self.n_rows + len(lengths)
+        if size + len(values) > len(self.values):  # room for as much again
+            self.values = np.concatenate([self.values[:size], np.empty(size + 2 * len(values), np.int32)])
+        if n_rows >= len(self.ends):
+            self.ends = np.concatenate([self.ends[: self.n_rows + 1], np.empty(2 * n_rows, np.int64)])
+        self.values[size : size + len(values)] = values
+        self.ends[self.n_rows + 1 : n_rows + 1] = size + np.cumsum(lengths)
+        self.n_rows = n_rows
 
     def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chosen rows end to end, and their lengths."""
         lengths = self.ends[rows + 1] - self.ends[rows]
         shift = self.ends[rows] - (np.cumsum(lengths) - lengths)
-        return self.values[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)], lengths
+        return self.values[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)].astype(np.int64), lengths
 
 
 def ragged(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Rows end to end, and their lengths."""
     lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-    return np.fromiter((x for row in rows for x in row), np.int64, int(lengths.sum())), lengths
+    return np.fromiter(chain.from_iterable(rows), np.int64, int(lengths.sum())), lengths
 
 
 class _Numbers(dict):
+    """Numbers words in the order they are first seen; ``new`` lists the latest."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
+        self.new.append(word)
         return number
 
 
@@ -71,10 +91,9 @@ class WordCache:
         """The row of every word in ``columns``; valid until the next call."""
         if self._size > _REMEMBERED:
             self._numbers, self._size, self.columns = _Numbers(), 0, []
-        known = len(self._numbers)
         rows = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
-        if len(self._numbers) > known:
-            new = list(self._numbers)[known:]
+        if new := self._numbers.new:
+            self._numbers.new = []
             self._size += sum(map(len, new))
             encoded = self._encode(new)
             self.columns = self.columns or [Ragged() for _ in encoded]
@@ -107,19 +126,33 @@ class ByteLevelTokenizer:
         for token, i in self._tokenizer.get_vocab().items():
             self.token_bytes[i] = token.encode() if i in special else bytes(map(of.__getitem__, token))
         self.token_lengths = np.array([len(x) for x in self.token_bytes])
+        model = self._tokenizer.model
+        self._punctuation = functools.lru_cache(10_000)(lambda x: [t.id for t in model.tokenize(x)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, as ``ragged`` rows."""
         return ragged([x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each word after a space. Words are encoded many at once and told
-        apart by their bytes, which costs half as much as one by one."""
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for low in range(0, len(words), 1000):
-            some = words[low : low + 1000]
-            ids, _ = self.encode([" " + " ".join(some)])
+        """The ids of each word after a space.
+
+        Words of plain letters skip the search for runs. The others are encoded many at
+        once and told apart by their bytes, which costs half as much as one by one.
+        """
+        model, rows, others = self._tokenizer.model, [], []
+        for word in words:
+            if plain := _PLAIN.fullmatch(word):
+                row = [t.id for t in model.tokenize("Ġ" + plain[1])]
+                rows.append(row + self._punctuation(plain[2]) if plain[2] else row)
+            else:
+                rows.append(None)
+                others.append(word)
+        for low in range(0, len(others), 1000):
+            some = others[low : low + 1000]
+            ids = self.encode([" " + " ".join(some)])[0]
             ends = np.cumsum([len(x.encode()) + 1 for x in some])
             after = np.searchsorted(np.cumsum(self.token_lengths[ids]), ends) + 1
-            found.append((ids, np.diff(after, prepend=0)))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+            ids = ids.tolist()
+            others[low : low + 1000] = [ids[a:b] for a, b in pairwise([0, *after.tolist()])]
+        rest = iter(others)
+        return ragged([next(rest) if row is None else row for row in rows])

@@ -58,11 +58,16 @@ def test_grammar_shortens_repeats():
     assert len(compress(ids, 50).symbols) < len(ids) / 20
 
 
+@functools.cache
+def tokenizers():
+    return ByteLevelTokenizer(BYTE_LEVEL), SentencePieceProcessor(model_file=PIECES)
+
+
 @given(st.text(st.sampled_from("ab'1 \n\t é漢.") | st.characters(exclude_categories=["Cs"]), max_size=40), st.integers(1, 9))
 @settings(max_examples=300, deadline=None)
 def test_texts_are_cut_only_where_tokens_end(text, size):
     assert " ".join(words_of(text)) == " ".join(pieces_of(text, size)) == text
-    tokenizer, pieces = functools.cache(ByteLevelTokenizer)(BYTE_LEVEL), SentencePieceProcessor(model_file=PIECES)
+    tokenizer, pieces = tokenizers()
     words = words_of(text)
     alone = tokenizer.encode([" " + w if i else w for i, w in enumerate(words)])[0]
     assert alone.tolist() == tokenizer.encode([text])[0].tolist()
