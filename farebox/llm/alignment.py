@@ -22,7 +22,7 @@ from farebox.session import materialize
 PIECE = 1 << 20
 # Neighbouring fragments that one task joins.
 FAN_IN = 16
-_TOGETHER = 1 << 20
+_TOGETHER = 1 << 19
 
 _ID_BITS = 20
 _LINKS = "array<struct<a:int,b:int,times:int>>"
@@ -62,7 +62,7 @@ def _words(byte_level: str, pieces: str) -> tuple[WordCache, np.ndarray, np.ndar
                 a[i], b[i] = [], []
         return [ragged(a), ragged(b), (np.array(differs, np.int64), np.ones(len(words), np.int64))]
 
-    return WordCache(encode), first.token_lengths, np.array([len(x) for x in second_bytes])
+    return WordCache(encode, 6 << 20), first.token_lengths, np.array([len(x) for x in second_bytes])
 
 
 def _number_texts() -> np.ndarray:
@@ -344,9 +344,10 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, piece: int = PIE
     highest = counted.groupBy(F.col("a").alias("of")).agg(F.max("n_docs").alias("highest"))
     counts = counted.join(highest, F.col("a") == F.col("of")).select("a", "b", "n_docs", (F.col("n_docs") == F.col("highest")).alias("best"))
     counts = materialize(counts, "link_counts")
+    # The counts grow with the corpus, so they are never broadcast; skewed pairs are split.
     sums = (
         aligned.select(F.col("row").alias("of_row"), F.inline("links"))
-        .join(counts, ["a", "b"])
+        .join(counts.hint("merge"), ["a", "b"])
         .groupBy("of_row")
         .agg(
             F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),

@@ -28,22 +28,31 @@ class Grammar:
 
     def ids(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids [start, end), expanding only the symbols that hold them."""
-        ends = np.cumsum(np.concatenate([np.ones(self.first_rule, np.int64), self.lengths])[self.symbols])
+        of_symbol = np.concatenate([np.ones(self.first_rule, np.int64), self.lengths])
+        ends = np.cumsum(of_symbol[self.symbols])
         total = int(ends[-1]) if len(ends) else 0
         start, end = max(start, 0), total if end is None else min(end, total)
         if start >= end:
             return np.empty(0, np.uint32)
         first, last = np.searchsorted(ends, [start, end - 1], side="right")
         skipped = int(ends[first - 1]) if first else 0
-        out = self.symbols[first : last + 1]
-        while len(deep := np.flatnonzero(out >= self.first_rule)):
-            pairs = self.rules[out[deep] - self.first_rule]
-            wide = np.ones(len(out), np.int64)
+        symbols = self.symbols[first : last + 1]
+        # Each rule in use is expanded once; the symbols then copy their expansions.
+        used, row = np.unique(symbols, return_inverse=True)
+        expanded, lengths = self._expanded(used), of_symbol[used]
+        taken = lengths[row]
+        shift = (np.cumsum(lengths) - lengths)[row] - (np.cumsum(taken) - taken)
+        return expanded[np.arange(int(taken.sum())) + np.repeat(shift, taken)][start - skipped : end - skipped]
+
+    def _expanded(self, symbols: np.ndarray) -> np.ndarray:
+        while len(deep := np.flatnonzero(symbols >= self.first_rule)):
+            pairs = self.rules[symbols[deep] - self.first_rule]
+            wide = np.ones(len(symbols), np.int64)
             wide[deep] = 2
             at = (np.cumsum(wide) - wide)[deep]
-            out = np.repeat(out, wide)
-            out[at], out[at + 1] = pairs[:, 0], pairs[:, 1]
-        return out[start - skipped : end - skipped]
+            symbols = np.repeat(symbols, wide)
+            symbols[at], symbols[at + 1] = pairs[:, 0], pairs[:, 1]
+        return symbols
 
 
 def _hashed(pairs: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ def _tokenizer(path: str) -> tuple[ByteLevelTokenizer, WordCache]:
         out[of_first], out[~of_first] = first_ids, ids
         return [(out, all_lengths)]
 
-    return tokenizer, WordCache(encode)
+    return tokenizer, WordCache(encode, 12 << 20)
 
 
 def _encoded(batch: pa.RecordBatch, cache: WordCache, end_id: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:

@@ -15,8 +15,6 @@ from tokenizers import Tokenizer
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # Letters, then punctuation other than an apostrophe: two runs to any byte-level tokenizer.
 _PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
-# Words are forgotten once they hold this many characters.
-_REMEMBERED = 8 << 20
 
 
 def words_of(text: str) -> list[str]:
@@ -81,15 +79,15 @@ class _Numbers(dict):
 
 class WordCache:
     """Keeps what ``encode`` gives for each distinct word: for a list of words, one
-    ``ragged`` pair per column."""
+    ``ragged`` pair per column. All are forgotten once they hold over ``size`` characters."""
 
-    def __init__(self, encode: Callable[[list[str]], list[tuple[np.ndarray, np.ndarray]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[tuple[np.ndarray, np.ndarray]]], size: int):
+        self._encode, self._limit = encode, size
         self._numbers, self._size, self.columns = _Numbers(), 0, []
 
     def look_up(self, words: list[str]) -> np.ndarray:
         """The row of every word in ``columns``; valid until the next call."""
-        if self._size > _REMEMBERED:
+        if self._size > self._limit:
             self._numbers, self._size, self.columns = _Numbers(), 0, []
         rows = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
         if new := self._numbers.new:
