@@ -38,8 +38,10 @@ class Grammar:
         skipped = int(ends[first - 1]) if first else 0
         symbols = self.symbols[first : last + 1]
         # Each rule in use is expanded once; the symbols then copy their expansions.
-        used, row = np.unique(symbols, return_inverse=True)
-        expanded, lengths = self._expanded(used), of_symbol[used]
+        present = np.zeros(len(of_symbol), bool)
+        present[symbols] = True
+        used, row = np.flatnonzero(present), (np.cumsum(present) - 1)[symbols]
+        expanded, lengths = self._expanded(used.astype(np.uint32)), of_symbol[used]
         taken = lengths[row]
         shift = (np.cumsum(lengths) - lengths)[row] - (np.cumsum(taken) - taken)
         return expanded[np.arange(int(taken.sum())) + np.repeat(shift, taken)][start - skipped : end - skipped]

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +21,9 @@ def held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def labelled_sample(
+def _labelled_rows(
     docs: DataFrame, labels: DataFrame, label: str, size: int, max_chars: int, of_each: bool = False
-) -> list:
+) -> DataFrame:
     """At most ``size`` labelled documents (``of_each``: of each label value) as rows ``(text, label)``.
 
     Chosen by a hash of doc_id, so the same tables give the same sample. Rows with a
@@ -33,5 +38,31 @@ def labelled_sample(
         chosen = known.orderBy(*order).limit(size)
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
     # The chosen ids are bounded by size (times the number of labels).
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct().collect()
-    return sorted(rows, key=lambda row: (str(row.label), row.text))
+    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
+
+
+def _in_order(rows: list) -> list:
+    return sorted(rows, key=lambda row: (str(row[1]), row[0]))
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, size: int, max_chars: int, of_each: bool = False
+) -> list:
+    """The rows of ``_labelled_rows``, sorted by label and text."""
+    return _in_order(_labelled_rows(docs, labels, label, size, max_chars, of_each).collect())
+
+
+def fit_in_a_task(
+    docs: DataFrame, labels: DataFrame, label: str, size: int, max_chars: int, fit: Callable[[list[str], list], Any]
+) -> Any:
+    """What ``fit`` makes of the texts and labels of such a sample. It runs in one task,
+    so that the driver holds neither texts nor what training needs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(r["text"], r["label"]) for batch in batches for r in batch.to_pylist()]
+        model = fit(*([r[i] for r in _in_order(rows)] for i in (0, 1)))
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    sample = _labelled_rows(docs, labels, label, size, max_chars)
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else fit([], [])

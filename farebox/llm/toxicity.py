@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.samples import for_training, held_out, labelled_sample
+from farebox.llm.samples import fit_in_a_task, for_training, held_out
 from farebox.llm.text import ALPHANUMERIC, BLOCK, LOWER, map_batches, prefix_hashes, span_hashes, word_blocks
 
 WINDOW, STRIDE = 32, 24
@@ -206,7 +206,8 @@ def fit_toxicity_model(texts: list[str], labels: list[int], epochs: int = 12) ->
     """Train on whole labelled texts, of which no one says where the toxic part is.
 
     Each text gives the window with the strongest toxic evidence by its words' log
-    odds, and each clean text another two.
+    odds, and each clean text another two. Labels of one kind only show no difference
+    to learn; every text then scores low.
     """
     inputs = [word_inputs(x.encode()) for x in texts]
     words = [x[0] for x in inputs]
@@ -223,7 +224,7 @@ def fit_toxicity_model(texts: list[str], labels: list[int], epochs: int = 12) ->
     model = ToxicityModel(known_words[chosen], np.clip(odds[chosen], -2, 8) / 4, prefix_odds)
     if len(set(labels)) < 2:
         model.p["out"][:] = 0
-        model.p["bias"][:] = 4.0 if 1 in labels else -4.0
+        model.p["bias"][:] = -4.0
         return model
     weight = np.append(np.clip(model.p["words"][:-1, 0], 0, None) ** 2, 0)
     prefix_weight = np.clip(model.prefix_odds, 0, None) ** 2
@@ -302,5 +303,4 @@ def document_toxicity(spark: SparkSession, sf_dir: str, sample: int = 6000) -> D
 def toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> ToxicityModel:
     """Fit on a bounded sample of the documents with a toxic label, 0 or 1."""
     known = for_training(labels.where("toxic in (0, 1)"))
-    rows = labelled_sample(docs, known, "toxic", sample, max_chars=50_000)
-    return fit_toxicity_model([r.text for r in rows], [r.label for r in rows])
+    return fit_in_a_task(docs, known, "toxic", sample, 50_000, fit_toxicity_model)
