@@ -12,11 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.plans import audits, checks, marts, reports, staging
+from farebox.functions.time import minutes_between
+from farebox.plans import audits, checks, demand, history, marts, reports, staging
 from farebox.schemas import LOADED_AT, SOURCE_FILE
 from farebox.session import apply_job_settings, checkpoint_root, materialize, new_work_dir, read_raw, read_zone_table
 from farebox.sources import landing
+from farebox.sources.versions import publish, read_table
 
 AS_OF = "2026-04-20 00:00:00"
 
@@ -105,12 +108,12 @@ def build_staging_trips(spark: SparkSession, tables: str) -> DataFrame:
 # -- marts -------------------------------------------------------------------
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None) -> DataFrame:
-    """Replace the table ``name`` in the ``warehouse`` folder and read it back. Without a
-    folder, the application's own one under the checkpoint folder is used."""
+    """Replace the table ``name`` in the ``warehouse`` folder and read it back; until it is
+    written in full, readers keep the old one. Without a folder, the application's own one
+    under the checkpoint folder is used."""
     root = warehouse or f"{checkpoint_root(spark)}/warehouse-{spark.sparkContext.applicationId}"
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return spark.read.parquet(path)
+    publish(spark, root, {name: df})
+    return read_table(spark, root, name)
 
 
 def build_daily_summary(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
@@ -388,3 +391,31 @@ def trip_cutoff_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     from farebox.plans.audits import trip_cutoff_percentiles as cutoffs
 
     return cutoffs(_raw(spark, tables))
+
+
+def estimate_trip_duration(spark: SparkSession, tables: str, estimate_from: str = "2025-11-01 00:00:00") -> DataFrame:
+    """Learns from trips before ``estimate_from``, stores the model, and estimates the
+    minutes of every later trip from what is known at pickup."""
+    from farebox.plans import duration
+    from farebox.schemas import STAGED_KEY
+
+    stg = staging.staged_keys(_trip_keys(spark, tables)).withColumn(
+        "trip_duration_minutes", minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    )
+    model = materialize(duration.fit_duration_model(stg, estimate_from), "duration_model")
+    later = stg.where(F.col("pickup_datetime") >= F.lit(estimate_from).cast("timestamp_ntz"))
+    return duration.estimate_durations(later.select(*STAGED_KEY), model)
+
+
+# -- changes and demand --------------------------------------------------------
+
+def kpi_revisions_by_load(spark: SparkSession, tables: str) -> DataFrame:
+    return history.kpi_revisions_by_load(_raw(spark, tables))
+
+
+def volume_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    return history.volume_incidents(staging.staged_keys(_trip_keys(spark, tables)))
+
+
+def cabs_needed_by_zone_day(spark: SparkSession, tables: str) -> DataFrame:
+    return demand.cabs_needed_by_zone_day(staging.staged_keys(_trip_keys(spark, tables)))

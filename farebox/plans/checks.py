@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from farebox.functions.time import ntz
 from farebox.operators.joins import broadcast_if_small
 from farebox.operators.quality import null_counts, repeated_values, values_outside
-from farebox.plans.marts import DAILY_SUMMARY_SQL, HOURLY_PATTERNS_SQL
 
 # Columns each published table declares NOT NULL.
 NOT_NULL_COLUMNS: dict[str, list[str]] = {
@@ -336,11 +335,11 @@ def data_quality_report(
 
 # ---------------------------------------------------------------------------
 # The checks as DuckDB SQL over the tables ``raw_trips``, ``taxi_zones``, ``staged_trips``
-# and ``zone_analysis``.
+# and the three marts.
 
 _STG = "staged_trips"
-_DAILY = f"({DAILY_SUMMARY_SQL})"
-_HOURLY = f"({HOURLY_PATTERNS_SQL})"
+_DAILY = "daily_summary"
+_HOURLY = "hourly_patterns"
 _ZONE = "zone_analysis"
 
 CHECK_NOT_NULL_SQL = (
@@ -383,15 +382,6 @@ CHECK_NO_NEGATIVE_AMOUNTS_SQL = f"""
 SELECT trip_id, fare_amount, total_amount FROM {_STG} s WHERE fare_amount < 0 OR total_amount < 0
 """
 
-CHECK_RUSH_ABOVE_OFFPEAK_SQL = f"""
-SELECT * FROM (
-  SELECT pickup_month,
-    avg(CASE WHEN is_rush_hour THEN total_trips END) AS avg_rush_trips,
-    avg(CASE WHEN NOT is_rush_hour THEN total_trips END) AS avg_nonrush_trips
-  FROM {_HOURLY} h WHERE NOT is_weekend GROUP BY pickup_month
-) m WHERE avg_rush_trips <= avg_nonrush_trips
-"""
-
 CHECK_ZONE_ACTIVITY_COHERENT_SQL = f"""
 SELECT location_id, trips_as_origin, total_zone_activity FROM {_ZONE} z
 WHERE total_zone_activity < trips_as_origin
@@ -409,21 +399,6 @@ GROUP BY pickup_month, pickup_borough
 """
 
 
-CHECK_WEEKDAY_EXCEEDS_WEEKEND_SQL = f"""
-SELECT * FROM (
-  SELECT pickup_month,
-    CAST(sum(CASE WHEN NOT is_weekend THEN total_trips END) AS BIGINT) AS weekday_trips,
-    CAST(sum(CASE WHEN is_weekend THEN total_trips END) AS BIGINT) AS weekend_trips
-  FROM {_DAILY} d GROUP BY pickup_month
-) m WHERE weekday_trips <= weekend_trips
-"""
-
-CHECK_MANHATTAN_TIP_FLOOR_SQL = f"""
-SELECT pickup_month, avg(avg_tip_pct_card) AS monthly_avg_tip_pct
-FROM {_DAILY} d WHERE pickup_borough = 'Manhattan' AND avg_tip_pct_card IS NOT NULL
-GROUP BY pickup_month HAVING avg(avg_tip_pct_card) < 15
-"""
-
 SOURCE_FRESHNESS_SQL = """
 SELECT max(_loaded_at) AS newest_loaded_at,
   epoch_us(TIMESTAMP '2026-04-20 00:00:00' - max(_loaded_at)) / 86400000000.0 AS age_days,

@@ -4,7 +4,7 @@ import datetime as dt
 
 from farebox.plans.audits import rows_for_file
 from farebox.plans.forecast import fit_demand_model
-from farebox.plans.marts import daily_summary, zone_analysis
+from farebox.plans.marts import daily_summary, hourly_patterns, zone_analysis
 from farebox.plans.staging import build_staging_trips
 from tests.rows import raw_rows, zones
 
@@ -52,6 +52,55 @@ def test_daily_mart_keeps_trips_without_a_borough(spark):
     }
 
 
+def test_every_column_of_the_daily_mart(spark):
+    rows = {r.pickup_borough: r.asDict() for r in daily_summary(staged(spark)).collect()}
+    assert rows["Manhattan"] == {
+        "pickup_month": dt.datetime(2024, 1, 1),
+        "pickup_date": dt.date(2024, 1, 8),
+        "pickup_day_of_week": 1,
+        "is_weekend": False,
+        "pickup_borough": "Manhattan",
+        "total_trips": 3,
+        "total_passengers": 4,
+        "avg_nb_passengers": 1.33,
+        "avg_distance_km": 2.68,  # 3.22, 1.61, 3.22
+        "avg_duration_min": 16.7,  # 15, 20, 15
+        "avg_fare_per_km": 6.01,  # 4.35, 9.32, 4.35
+        "avg_tip_amount_card": 2.8,
+        "avg_tip_pct_card": 20.0,
+        "avg_total_amount": 18.87,  # 56.6 / 3
+        "total_revenue": 56.6,
+        "airport_trips": 0,
+        "airport_trip_pct": 0.0,
+    }
+
+
+def test_every_column_of_the_hourly_mart(spark):
+    airport = {"pulocationid": 132, "payment_type": 1, "tip_amount": 7.0}  # tip 50 percent
+    rows = [r.asDict() for r in hourly_patterns(build_staging_trips(raw_rows(spark, [*TRIPS, airport]), zones(spark))).collect()]
+    assert rows == [
+        {
+            "pickup_month": dt.date(2024, 1, 1),
+            "pickup_hour": 8,
+            "time_of_day": "Morning (8-12)",
+            "is_rush_hour": True,
+            "is_weekend": False,
+            "total_trips": 5,
+            "total_passengers": 6,
+            "avg_distance_km": 2.9,  # (4 * 3.22 + 1.61) / 5 = 2.898
+            "avg_duration_min": 16.0,
+            "avg_speed_kmh": 11.3,  # (4 * 12.87 + 4.83) / 5 = 11.262
+            "avg_fare": 14.2,
+            "avg_fare_per_km": 4.9,  # 71 / 14.49
+            "avg_total_amount": 18.64,
+            "total_revenue": 93.2,
+            "avg_tip_pct_card": 27.5,  # 20, 20, 20, 50
+            "airport_trips": 1,
+            "airport_trip_pct": 20.0,
+        }
+    ]
+
+
 def test_repeated_file_names_count_once(spark):
     name = "yellow_tripdata_2024-01.parquet"
     assert [tuple(r) for r in rows_for_file(raw_rows(spark, TRIPS), [name, name]).collect()] == [(name, 4)]

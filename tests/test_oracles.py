@@ -9,19 +9,14 @@ import os
 import pytest
 
 from farebox import jobs as J
-from farebox.plans import audits, checks, marts, reports
+from farebox.plans import audits, checks, reports
 from farebox.schemas import LOADED_AT, RAW_COLUMNS, TRIP_KEY
 from tests.compare import TABLES, assert_same, duck
 
 CASES = {
     "valid_trip_filter": (J.valid_trip_filter, audits.VALID_TRIPS_SQL),
-    "daily_summary": (J.build_daily_summary, marts.DAILY_SUMMARY_SQL),
-    "hourly_patterns": (J.build_hourly_patterns, marts.HOURLY_PATTERNS_SQL),
     "check_not_null": (J.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_unique_keys": (J.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
-    "check_weekday_exceeds_weekend": (J.check_weekday_exceeds_weekend, checks.CHECK_WEEKDAY_EXCEEDS_WEEKEND_SQL),
-    "check_manhattan_tip_floor": (J.check_manhattan_tip_floor, checks.CHECK_MANHATTAN_TIP_FLOOR_SQL),
-    "check_rush_above_offpeak": (J.check_rush_above_offpeak, checks.CHECK_RUSH_ABOVE_OFFPEAK_SQL),
     "monthly_borough_rollup": (J.monthly_borough_rollup, checks.MONTHLY_BOROUGH_ROLLUP_SQL),
     "source_freshness": (J.source_freshness, checks.SOURCE_FRESHNESS_SQL),
     "mart_reconciliation": (J.mart_reconciliation, checks.MART_RECONCILIATION_SQL),
@@ -62,12 +57,18 @@ def without_open_ties(tables: str, folder: str) -> str:
 
 @pytest.fixture(scope="module")
 def database(spark, data_root, tmp_path_factory):
-    """Per table set its folder and a connection that has the staging table and zone mart, too."""
+    """Per table set its folder and a connection that has the staging table and marts, too."""
     connections = {}
+    jobs = {
+        "staged_trips": J.build_staging_trips,
+        "daily_summary": J.build_daily_summary,
+        "hourly_patterns": J.build_hourly_patterns,
+        "zone_analysis": J.build_zone_analysis,
+    }
     for scale in ("sf0.001", "odd"):
         tables = without_open_ties(f"{data_root}/{scale}", str(tmp_path_factory.mktemp(scale)))
         out, connection = tmp_path_factory.mktemp("tables"), duck(tables)
-        for name, job in (("staged_trips", J.build_staging_trips), ("zone_analysis", J.build_zone_analysis)):
+        for name, job in jobs.items():
             job(spark, tables).write.parquet(f"{out}/{name}")
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{out}/{name}/*.parquet')")
         connections[scale] = tables, connection

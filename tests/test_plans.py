@@ -67,6 +67,7 @@ def test_second_build_replaces_the_mart(spark, scratch):
     import datetime as dt
 
     from farebox import jobs
+    from farebox.sources.versions import read_table
     from tests.rows import raw_rows, zones
 
     zones(spark).write.parquet(f"{scratch}/taxi_zones.parquet")
@@ -75,5 +76,5 @@ def test_second_build_replaces_the_mart(spark, scratch):
         row = {"tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": pickup + dt.timedelta(minutes=9)}
         raw_rows(spark, [row]).write.mode("overwrite").parquet(f"{scratch}/raw_trips.parquet")
         jobs.build_daily_summary(spark, scratch, warehouse=f"{scratch}/marts")
-        stored = spark.read.parquet(f"{scratch}/marts/daily_summary").collect()
+        stored = read_table(spark, f"{scratch}/marts", "daily_summary").collect()
         assert [(r.pickup_date, r.total_trips) for r in stored] == [(dt.date(2024, 3, day), 1)]
