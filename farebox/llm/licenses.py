@@ -56,13 +56,14 @@ def find_licenses(
     Every pair of neighbouring words is joined to the template positions that hold it;
     pairs of one template at one offset lie on a diagonal and vote for that place. A
     phrase needs all its pairs. For a notice, neighbouring diagonals are merged, and the
-    span must hold ``min_share`` of the notice's pairs.
+    span must hold ``min_share`` of the notice's different pairs, so that repeating a few
+    of its words is not enough.
 
     Returns one row per input row: ``doc_id, n_words, n_base, first_word, last_word,
     base_labels, labels, score``. ``n_base`` counts the places of phrases, first_word and
     last_word are their smallest and largest start (null without any); labels are
     distinct, sorted and comma-joined, and score is the largest share found. Null and
-    empty texts have no words. Phrases and notices have at least two words.
+    empty texts have no words. Phrases and notices have 2 to 64 words.
     """
     spark = docs.sparkSession
     templates = spark.createDataFrame(
@@ -82,10 +83,11 @@ def find_licenses(
     diagonals = (
         _pairs(texts, "words", *key)
         .join(F.broadcast(places), "pair")
-        .select(*key, "template", "label", "is_phrase", "needed", "place", (F.col("place") - F.col("template_place")).alias("diagonal"))
+        .select(*key, "template", "label", "is_phrase", "needed", "template_place", (F.col("place") - F.col("template_place")).alias("diagonal"))
         # Rows that repeat a document share their keys: each place votes once.
         .groupBy(*key, "template", "label", "is_phrase", "needed", "diagonal")
-        .agg(F.count_distinct("place").alias("votes"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, template_place)")).alias("held"))
+        .withColumn("votes", F.bit_count("held"))
     )
     along = Window.partitionBy(*key, "template").orderBy("diagonal")
     notices_found = (
@@ -93,7 +95,7 @@ def find_licenses(
         .withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(along) > NEAR_DIAGONALS).cast("int"))
         .withColumn("span", F.sum("new").over(along))
         .groupBy(*key, "template", "label", "span")
-        .agg(F.least(F.sum("votes") / F.first("needed"), F.lit(1.0)).alias("share"))
+        .agg((F.bit_count(F.bit_or("held")) / F.first("needed")).alias("share"))
         .where(F.col("share") >= min_share)
         .select(*key, "label", "share", F.lit(None).cast("int").alias("start"))
     )
