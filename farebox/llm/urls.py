@@ -5,11 +5,13 @@ from __future__ import annotations
 from typing import NamedTuple
 from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from farebox.llm.components import connected_components
+from farebox.session import materialize
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
@@ -49,14 +51,18 @@ def address(host: Column, path: Column) -> Column:
     return F.when(host != "", F.concat(bare, F.regexp_replace(path, "/+$", "")))
 
 
-@F.udf(StringType())
-def _joined(base: str | None, target: str | None) -> str | None:
+def _join(base: str | None, target: str | None) -> str | None:
     try:
         return urljoin(base, target) if base and target else None
     except ValueError:  # such as an unclosed bracket in the host
         return None
 
 
+@F.pandas_udf(StringType())
+def _joined(bases: pd.Series, targets: pd.Series) -> pd.Series:
+    return pd.Series([_join(*pair) for pair in zip(bases, targets, strict=True)], dtype=object)
+
+
 def link_target(source: Column, target: Column) -> Column:
     """The full url of a link on the page ``source``; null if it can't be read as one."""
     host, path = host_and_path(source)
@@ -107,7 +113,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: Dat
     edges = linked.select(
         address(*host_and_path(F.col("source"))).alias("a"), address(*host_and_path(F.col("target"))).alias("b")
     )
-    groups = connected_components(edges.where("a is not null and b is not null").distinct())
+    # Components read the edges in every round, the pages only once.
+    groups = connected_components(materialize(edges.where("a is not null and b is not null").distinct(), "edges"))
     placed = judged.join(groups, F.col("address") == F.col("node"), "left").withColumn(
         "alias_group", F.coalesce("component", "address")
     )
