@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Classifiers know at most this many label values, the most frequent ones.
+MAX_LABELS = 100
+
 
 def for_training(docs: DataFrame) -> DataFrame:
     """Three quarters of the documents, chosen by doc_id; the rest is held out."""
@@ -27,15 +30,18 @@ def _labelled_rows(
     """At most ``size`` labelled documents (``of_each``: of each label value) as rows ``(text, label)``.
 
     Chosen by a hash of doc_id, so the same tables give the same sample. Rows with a
-    null id, label or text and texts of over ``max_chars`` characters are not chosen.
+    null id, label or text and texts of over ``max_chars`` characters are not chosen, and
+    with ``of_each`` only the ``MAX_LABELS`` most frequent label values are.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
     known = labels.select("doc_id", F.col(label).alias("label")).where("label is not null and doc_id is not null")
-    if of_each:
-        nth = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-        chosen = known.withColumn("nth", nth).where(F.col("nth") <= size).drop("nth")
-    else:
-        chosen = known.orderBy(*order).limit(size)
+    known = known.withColumn("part", F.col("label") if of_each else F.lit(0))
+    parts = known.groupBy("part").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "part").limit(MAX_LABELS)
+    # Hashes below this share of their range hold about twice the rows wanted, so that no
+    # task gets many more than that, however many rows there are.
+    share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    near = known.join(F.broadcast(parts), "part").where(share * F.col("rows") < 2 * size + 50)
+    nth = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("doc_id"), "doc_id", "label"))
+    chosen = near.withColumn("nth", nth).where(F.col("nth") <= size).select("doc_id", "label")
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
     # The chosen ids are bounded by size (times the number of labels).
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
