@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -150,8 +151,15 @@ def _base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _outside(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
-    return all(end <= low or start >= high for low, _, high in spans)
+def _other_strings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Long strings that overlap none of ``spans``, which are sorted by start."""
+    at = reach = 0
+    for match in _CANDIDATE.finditer(text):
+        while at < len(spans) and spans[at][0] < match.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        if reach <= match.start():
+            yield match
 
 
 def _examples(docs: DataFrame, limit: int) -> list:
@@ -165,9 +173,8 @@ def _examples(docs: DataFrame, limit: int) -> list:
                 pattern, group, _ = list(PATTERNS.values())[kind]
                 for value in _CANDIDATE.findall(pattern.match(text, low, high)[group]):
                     found[_ORDER[kind], value[:256]] += 1
-            for match in _CANDIDATE.finditer(text or ""):
-                if _outside(spans, match.start(), match.end()):
-                    found["", match[0][:256]] += 1
+            for match in _other_strings(text or "", spans):
+                found["", match[0][:256]] += 1
         # The smallest by hash stand for each kind; the same in every run.
         kept, each = [], Counter()
         for kind, value in sorted(found, key=lambda x: hashlib.md5(x[1].encode()).digest()):
@@ -214,8 +221,8 @@ def find_secrets(docs: DataFrame, model: FormatModel) -> DataFrame:
             base = _base_spans(text or "")
             more = [
                 (m.start(), len(PATTERNS), m.end())
-                for m in _CANDIDATE.finditer(text or "")
-                if _outside(base, m.start(), m.end()) and model.score(m[0]) > model.margin
+                for m in _other_strings(text or "", base)
+                if model.score(m[0]) > model.margin
             ]
             names = lambda spans: ",".join(f"{_ORDER[kind]}:{low}:{high}" for low, kind, high in spans)
             counts.append([sum(kind == k for _, kind, _ in base) for k in range(len(PATTERNS))])
@@ -246,11 +253,7 @@ def redact_secrets(docs: DataFrame, model: FormatModel, mark: str = "[secret]")
 
 def _redacted(text: str, model: FormatModel, mark: str) -> str:
     base = _base_spans(text)
-    spans = base + [
-        (m.start(), 0, m.end())
-        for m in _CANDIDATE.finditer(text)
-        if _outside(base, m.start(), m.end()) and model.score(m[0]) > model.margin
-    ]
+    spans = base + [(m.start(), 0, m.end()) for m in _other_strings(text, base) if model.score(m[0]) > model.margin]
     parts, at = [], 0
     for low, _, high in sorted(spans):
         if low >= at:

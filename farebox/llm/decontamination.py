@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.text import ALPHANUMERIC, map_batches, mix, shingle_hashes, texts_as_bytes, word_hashes
+from farebox.session import materialize
 
 # Items per index (a larger benchmark is searched in as many passes), and per block.
 ITEMS, BLOCK_ITEMS = 1000, 16
+# Words of a text that are looked up at once.
+_STRETCH = 1 << 13
 _SCALE = 1 << 16
 _K1, _B = 1.2, 0.75
 SHINGLE = 5
@@ -28,7 +33,6 @@ def _terms(words: np.ndarray) -> np.ndarray:
 @dataclass
 class Item:
     item_id: int
-    terms: np.ndarray
     question: np.ndarray
     answer: np.ndarray
 
@@ -43,58 +47,84 @@ def edits(part: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges [start, end), and the range that each comes from."""
+    counts = ends - starts
+    of = np.repeat(np.arange(len(counts)), counts)
+    return np.arange(len(of)) + (starts - np.cumsum(counts) + counts)[of], of
+
+
 class ItemIndex:
-    """A BM25 inverted index of test items, with the largest score per block of items.
+    """A BM25 inverted index of test items, with each term's largest score per block of items.
 
+    ``postings`` has a row per item and distinct term: ``item, term, times``, the item's
+    ``length`` in terms and the term's ``frequency``, the number of items that hold it.
     Scores are shares of an item's score for its own text, in units of 1/65536 rounded
-    up. Items of similar length share a block, and a passage has twice the length of
-    the block's longest item, so that every item lies whole in some passage.
+    up. An item's length sets the length of the passages that it is compared with: at
+    least twice its own, so that it lies whole in some passage. Nothing depends on which
+    other items share the index.
     """
 
-    def __init__(self, items: list[Item]):
-        self.items = sorted((i for i in items if len(i.terms)), key=lambda i: (len(i.terms), i.item_id))
-        counted = [np.unique(i.terms, return_counts=True) for i in self.items]
-        every = np.concatenate([t for t, _ in counted]) if counted else np.empty(0, np.uint64)
-        self.vocabulary, frequency = np.unique(every, return_counts=True)
-        n, mean = len(self.items), np.mean([len(i.terms) for i in self.items]) if self.items else 1
-        idf = np.log(1 + (n - frequency + 0.5) / (frequency + 0.5))
-        self.blocks = -(-n // BLOCK_ITEMS)
-        # The last row is for words that no item has.
-        self.block_max = np.zeros((len(self.vocabulary) + 1, self.blocks), np.int64)
-        self.postings = []
-        for number, (item, (terms, times)) in enumerate(zip(self.items, counted, strict=True)):
-            at = np.searchsorted(self.vocabulary, terms)
-            weight = idf[at] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * len(item.terms) / mean))
-            impact = np.ceil(weight / (weight * times).sum() * _SCALE).astype(np.int64)
-            self.postings.append(dict(zip(at.tolist(), impact.tolist(), strict=True)))
-            block = number // BLOCK_ITEMS
-            self.block_max[at, block] = np.maximum(self.block_max[at, block], impact)
-        self.strides = [len(self.items[min(n, (b + 1) * BLOCK_ITEMS) - 1].terms) for b in range(self.blocks)]
-
-    def search(self, terms: np.ndarray, threshold: float):
-        """All ``(item, first, last, score)`` with a passage [first, last) of the text at
-        or above the threshold. A passage is scored against a block's items only if the
-        sum of the block's largest scores reaches it."""
-        if not len(self.vocabulary) or not len(terms):
-            return
+    def __init__(self, postings: pa.Table, n_items: int, mean_length: float):
+        item, length, times, frequency = (postings[c].to_numpy() for c in ("item", "length", "times", "frequency"))
+        idf = np.log(1 + (n_items - frequency + 0.5) / (frequency + 0.5))
+        weight = idf * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * length / mean_length))
+        self.keys, first, number = np.unique(item, return_index=True, return_inverse=True)
+        impact = np.ceil(weight / np.bincount(number, weight * times)[number] * _SCALE)
+        # Lengths are rounded up to powers of 1.2; items of one such length share blocks.
+        stride = np.ceil(1.2 ** np.ceil(np.log(length[first]) / np.log(1.2))).astype(np.int64)
+        order = np.argsort(stride, kind="stable")
+        same = np.searchsorted(stride[order], stride[order])
+        pieces = np.stack([stride[order], (np.arange(len(order)) - same) // BLOCK_ITEMS])
+        blocks, of_block = np.unique(pieces, axis=1, return_inverse=True)
+        self.strides, self.block_of = blocks[0], np.empty(len(order), np.int64)
+        self.block_of[order] = of_block.ravel()
+        # Postings by term, block and item; an entry is all those of one term and block.
+        self.vocabulary, term = np.unique(postings["term"].to_numpy().view(np.uint64), return_inverse=True)
+        by = np.lexsort((number, self.block_of[number], term))
+        self.item, self.impact = number[by], impact[by]
+        entry = term[by] * len(self.strides) + self.block_of[self.item]
+        starts = np.flatnonzero(np.diff(entry, prepend=-1))
+        self.postings = np.append(starts, len(entry))
+        self.entry_block = entry[starts] % len(self.strides)
+        self.entry_max = np.maximum.reduceat(self.impact, starts)
+        self.entries = np.searchsorted(term[by][starts], np.arange(len(self.vocabulary) + 1))
+
+    def search(self, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, float]]:
+        """All ``(item key, first, last, score)`` with a passage [first, last) of the text
+        at or above the threshold."""
         at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
-        at = np.where(self.vocabulary[at] == terms, at, len(self.vocabulary))
-        held = np.flatnonzero(at < len(self.vocabulary))
-        if not len(held):
-            return
-        sums = np.zeros((len(held) + 1, self.blocks), np.int64)
-        np.cumsum(self.block_max[at[held]], axis=0, out=sums[1:])
-        least = threshold * _SCALE
-        for block, stride in enumerate(self.strides):
-            first = np.arange(0, len(terms), stride)
-            low, high = np.searchsorted(held, first), np.searchsorted(held, first + 2 * stride)
-            for i in np.flatnonzero(sums[high, block] - sums[low, block] >= least):
-                passage = at[held[low[i] : high[i]]].tolist()
-                for number in range(block * BLOCK_ITEMS, min(len(self.items), (block + 1) * BLOCK_ITEMS)):
-                    impacts = self.postings[number]
-                    score = sum(impacts.get(t, 0) for t in passage)
-                    if score >= least:
-                        yield self.items[number], int(first[i]), int(first[i]) + 2 * stride, score / _SCALE
+        places = np.flatnonzero(self.vocabulary[at] == terms)
+        reach = 2 * int(self.strides.max())
+        for begin in range(0, len(terms), _STRETCH):
+            end = min(len(terms), begin + _STRETCH)
+            here = places[slice(*np.searchsorted(places, (begin, end + reach)))]
+            if len(here):
+                yield from self._passages(at[here], here, begin, end, threshold * _SCALE)
+
+    def _passages(self, terms: np.ndarray, places: np.ndarray, begin: int, end: int, least: float):
+        """Search the passages that start in [begin, end). Postings of a block are read only
+        for passages in which the sum of the terms' largest scores there reaches ``least``."""
+        first = -(-begin // self.strides)
+        count = -(-end // self.strides) - first
+        offset = np.cumsum(count) - count
+        entry, of = _ranges(self.entries[terms], self.entries[terms + 1])
+        block = self.entry_block[entry]
+        # A place lies in the passage that starts in its stride and in the one before.
+        nth = places[of] // self.strides[block] - first[block]
+        entry, block, nth = np.tile(entry, 2), np.tile(block, 2), np.concatenate([nth, nth - 1])
+        inside = (nth >= 0) & (nth < count[block])
+        entry, passage = entry[inside], (offset[block] + nth)[inside]
+        able = np.bincount(passage, self.entry_max[entry], count.sum())[passage] >= least
+        posting, of = _ranges(self.postings[entry[able]], self.postings[entry[able] + 1])
+        pairs, pair = np.unique(passage[able][of] * len(self.keys) + self.item[posting], return_inverse=True)
+        scores = np.bincount(pair, self.impact[posting])
+        for i in np.flatnonzero(scores >= least):
+            nth, item = divmod(int(pairs[i]), len(self.keys))
+            block = self.block_of[item]
+            stride = int(self.strides[block])
+            start = int(nth - offset[block] + first[block]) * stride
+            yield int(self.keys[item]), start, start + 2 * stride, float(scores[i]) / _SCALE
 
 
 def overlap(part: np.ndarray, passage: np.ndarray) -> float:
@@ -125,43 +155,56 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_ov
     Words are runs of letters and digits in any case. Null or empty texts hold nothing;
     items without a word are never found, and an empty question or answer counts as held.
     """
-    items = items.where("item_id is not null").select(F.col("item_id").cast("long"), "question", "answer")
-    passes = max(1, -(-items.count() // ITEMS))
-    found = [
-        _leaks_of(docs, items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i).collect(), threshold, min_overlap)
-        for i in range(passes)
-    ]
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out.groupBy("doc_id", "item_id").agg(
+    items = items.where("item_id is not null").select(F.col("item_id").cast("long"), "question", "answer").distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "question", "answer"))
+    terms = materialize(_item_terms(items), "item_terms")
+    size = terms.select("item", "length").distinct().agg(F.count("*").alias("items"), F.avg("length").alias("mean")).first()
+    postings = terms.join(terms.groupBy("term").agg(F.count("*").alias("frequency")), "term")
+    passes = max(1, -(-size["items"] // ITEMS))
+    found = []
+    for i in range(passes):
+        part = F.pmod("item", F.lit(passes)) == i
+        # About ITEMS items reach the driver at a time.
+        index = ItemIndex(postings.where(part).toArrow(), size["items"], size["mean"]) if size["items"] else None
+        found.append(_leaks_of(docs, items.where(part).collect(), index, threshold, min_overlap))
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(
         F.max("score").alias("score"),
         F.max("question_overlap").alias("question_overlap"),
         F.max("answer_overlap").alias("answer_overlap"),
     )
 
 
-def _leaks_of(docs: DataFrame, rows: list, threshold: float, min_overlap: float) -> DataFrame:
-    def words(text: str | None) -> np.ndarray:
-        return word_hashes((text or "").encode(), ALPHANUMERIC)
-
-    index = ItemIndex(
-        [
-            Item(
-                r.item_id,
-                _terms(words(f"{r.question or ''} {r.answer or ''}")),
-                words(r.question),
-                words(r.answer),
-            )
-            for r in rows
-        ]
-    )
+def _words(text: str | None) -> np.ndarray:
+    return word_hashes((text or "").encode(), ALPHANUMERIC)
+
+
+def _item_terms(items: DataFrame) -> DataFrame:
+    """The distinct terms of each item, with their number there and the item's length."""
+
+    def make(batch: pa.RecordBatch) -> dict:
+        texts = zip(batch["question"].to_pylist(), batch["answer"].to_pylist(), strict=True)
+        every = [_terms(_words(f"{question or ''} {answer or ''}")) for question, answer in texts]
+        counted = [np.unique(terms, return_counts=True) for terms in every]
+        distinct = [len(terms) for terms, _ in counted]
+        return {
+            "item": np.repeat(batch["item"].to_numpy(), distinct),
+            "term": np.concatenate([terms for terms, _ in counted]).view(np.int64),
+            "times": np.concatenate([times for _, times in counted]).astype(np.int64),
+            "length": np.repeat([len(terms) for terms in every], distinct).astype(np.int64),
+        }
+
+    return map_batches(items.select("item", "question", "answer"), make, "item long, term long, times long, length long")
+
+
+def _leaks_of(docs: DataFrame, rows: list, index: ItemIndex | None, threshold: float, min_overlap: float) -> DataFrame:
+    items = {r["item"]: Item(r.item_id, _words(r.question), _words(r.answer)) for r in rows}
 
     def make(batch: pa.RecordBatch) -> dict:
         out = []
         for doc_id, data in zip(batch["doc_id"].to_pylist(), texts_as_bytes(batch["text"]), strict=True):
             text = word_hashes(data, ALPHANUMERIC)
-            for item, first, last, score in index.search(_terms(text), threshold):
+            for key, first, last, score in index.search(_terms(text), threshold) if index else ():
+                item = items[key]
                 held = [overlap(part, text[first : last + 1]) for part in (item.question, item.answer)]
                 if min(held) >= min_overlap:
                     out.append((doc_id, item.item_id, score, *held))
