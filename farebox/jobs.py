@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import minutes_between
-from farebox.plans import audits, checks, demand, history, marts, reports, staging
+from farebox.plans import audits, checks, demand, history, marts, reports, revenue, staging, summaries
 from farebox.schemas import LOADED_AT, SOURCE_FILE
 from farebox.session import apply_job_settings, checkpoint_root, materialize, new_work_dir, read_raw, read_zone_table
 from farebox.sources import landing
@@ -419,3 +419,22 @@ def volume_incidents(spark: SparkSession, tables: str) -> DataFrame:
 
 def cabs_needed_by_zone_day(spark: SparkSession, tables: str) -> DataFrame:
     return demand.cabs_needed_by_zone_day(staging.staged_keys(_trip_keys(spark, tables)))
+
+
+def congestion_fee_effect(spark: SparkSession, tables: str) -> DataFrame:
+    return revenue.congestion_fee_effect(staged_trips(spark, tables, ["cbd_congestion_fee", "speed_kmh"]))
+
+
+# -- stored summaries ------------------------------------------------------------
+
+def build_dashboard_cube(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Replaces the table ``dashboard_cube`` in full."""
+    cube = summaries.dashboard_cube(staged_trips(spark, tables, summaries.CUBE_MEASURES))
+    return _publish(spark, cube, "dashboard_cube", warehouse)
+
+
+def fare_quantiles_any_period(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Replaces the table ``daily_value_summaries`` and answers months, quarters and years
+    from it."""
+    daily = summaries.daily_value_summaries(staged_trips(spark, tables, []))
+    return summaries.quantiles_by_period(_publish(spark, daily, "daily_value_summaries", warehouse))
