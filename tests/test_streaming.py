@@ -4,8 +4,10 @@ micro-batch, with a stop and restart in the middle."""
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from farebox import jobs
 from farebox.plans import marts, reports, staging
 from farebox.operators.validity import with_reasons
 from farebox.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -129,3 +131,27 @@ def test_merged_copies_do_not_pile_up(spark, scratch):
     TS.upsert_latest(stream_of(spark, src), table, checkpoint)
     assert spark.read.parquet(table).count() == 4
     assert len([x for x in os.listdir(checkpoint) if x.startswith("merged")]) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (jobs.stream_daily_borough_counts, 1),
+    ],
+)
+def test_streamed_raw_table_may_be_a_file_or_a_folder(spark, scratch, job, expected):
+    from tests.rows import raw_rows, zones
+
+    # Two trips of one hour and a row without distance, in two files.
+    rows = raw_rows(spark, [{}, {"fare_amount": 6.0}, {"trip_distance": 0.0}]).repartition(2)
+    rows.write.parquet(f"{scratch}/folder/raw_trips.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/parts")
+    part = next(f for f in os.listdir(f"{scratch}/parts") if f.startswith("part-"))
+    os.mkdir(f"{scratch}/file")
+    os.link(f"{scratch}/parts/{part}", f"{scratch}/file/raw_trips.parquet")
+    found = []
+    for tables in ("folder", "file"):
+        zones(spark).write.parquet(f"{scratch}/{tables}/taxi_zones.parquet")
+        found.append(bag(job(spark, f"{scratch}/{tables}")))
+    assert found[0] == found[1]
+    assert found[0].total() == expected
