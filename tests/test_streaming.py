@@ -139,6 +139,7 @@ def test_merged_copies_do_not_pile_up(spark, scratch):
         (jobs.stream_daily_borough_counts, 1),
         (jobs.stream_dedup_trips, 2),
         (jobs.stream_validate_and_quarantine, 3),
+        (jobs.stream_zone_hourly_pickups, 1),
     ],
 )
 def test_streamed_raw_table_may_be_a_file_or_a_folder(spark, scratch, job, expected):
