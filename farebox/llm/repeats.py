@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farebox.llm.text import (
     BLOCK,
     BYTE_VALUES,
+    in_parts,
     map_batches,
     map_groups,
     mix,
@@ -34,6 +35,8 @@ _AROUND = _CHOICES - 1 + LENGTH
 GROUP = 4096
 # There, strings are first compared in runs of neighbouring starts.
 _RUN = 12
+# So many texts of a batch are held as Python objects, with their anchors, at a time.
+_TEXTS = 256
 
 
 def anchors(data: bytes) -> np.ndarray:
@@ -85,7 +88,7 @@ def _anchored(texts: DataFrame) -> DataFrame:
             "around": signed(around),
         }
 
-    return map_batches(texts, make, "row_key long, place long, anchor long, around long")
+    return map_batches(texts, make, "row_key long, place long, anchor long, around long", at_once=_TEXTS)
 
 
 def _common_prefix(a: bytes, b: bytes) -> int:
@@ -172,7 +175,10 @@ def _contexts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
         return {name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds, strict=True)}
 
     return map_batches(
-        _with_anchors(keyed, wanted), make, "anchor long, row_key long, place long, before binary, after binary"
+        _with_anchors(keyed, wanted),
+        make,
+        "anchor long, row_key long, place long, before binary, after binary",
+        at_once=_TEXTS,
     )
 
 
@@ -186,14 +192,15 @@ def _blocks(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def make(batch: pa.RecordBatch) -> dict:
         rows = []
-        for key, data, found in zip(
-            batch["row_key"].to_pylist(), texts_as_bytes(batch["text"]), batch["found"].to_pylist(), strict=True
-        ):
-            for x in (one["place"] for one in found):
-                low, high = _surroundings(x, len(data))
-                first = low - x + _CHOICES - 1
-                padded = (bytes(first) + data[low:high]).ljust(_AROUND, b"\0")
-                rows.append((key, x, first, first + high - low, padded))
+        for part in in_parts(batch, _TEXTS):
+            for key, data, found in zip(
+                part["row_key"].to_pylist(), texts_as_bytes(part["text"]), part["found"].to_pylist(), strict=True
+            ):
+                for x in (one["place"] for one in found):
+                    low, high = _surroundings(x, len(data))
+                    first = low - x + _CHOICES - 1
+                    padded = (bytes(first) + data[low:high]).ljust(_AROUND, b"\0")
+                    rows.append((key, x, first, first + high - low, padded))
         parts = [list(zip(*rows[i : i + size], strict=True)) for i in range(0, len(rows), size)]
         out = {
             name: pa.array([part[i] for part in parts], pa.list_(pa.int64()))
@@ -352,6 +359,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         make,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
         "removed array<struct<low: long, high: long>>",
+        at_once=_TEXTS,
     )
 
 

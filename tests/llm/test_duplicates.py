@@ -126,3 +126,23 @@ def test_repeats_of_copied_rows_and_empty_tables(spark):
     rows = remove_repeats(frame(spark, [(1, "q" + "z" * 198 + "y"), (1, "q" + "z" * 198 + "y"), (None, None)])).collect()
     assert sorted(r.n_removed for r in rows) == [0, 200, 200]
     assert remove_repeats(frame(spark, [])).select(F.count("*")).first()[0] == 0
+
+
+def test_texts_of_a_large_batch_are_held_a_few_at_a_time(spark, monkeypatch):
+    # Made-up texts, as one batch: 3,000 of them share a passage.
+    passage = "".join(chr(97 + i * i % 26) for i in range(300)) + "".join(map(str, range(100)))
+    docs = spark.range(0, 3000, 1, 1).select(
+        F.col("id").alias("doc_id"), F.concat(F.col("id").cast("string"), F.lit(f" {passage}")).alias("text")
+    )
+    held = spark.sparkContext.accumulator(0)
+    too_many = spark.sparkContext.accumulator(0)
+    convert = repeats.texts_as_bytes
+
+    def counted(column):
+        held.add(len(column))
+        too_many.add(int(len(column) > 256))
+        return convert(column)
+
+    monkeypatch.setattr(repeats, "texts_as_bytes", counted)
+    assert remove_repeats(docs).where("n_removed > 0").count() == 3000
+    assert held.value >= 3000 and too_many.value == 0
