@@ -22,6 +22,17 @@ def test_staging_plan(spark, data_root, capsys):
     assert "EvalPython" not in plan
 
 
+def test_copies_are_sorted_by_pickup_time_first(spark):
+    import re
+
+    from farebox.plans.staging import dedup_latest_trips
+    from tests.rows import raw_rows
+
+    plan = dedup_latest_trips(raw_rows(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
+    sorts = re.findall(r"Sort \[(\w+)#", plan)
+    assert len(sorts) == 2 and set(sorts) == {"tpep_pickup_datetime"}, plan
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     tables = f"{data_root}/odd"
     before = sorted(rows_of_spark(daily_summary(staging_of(spark, tables))), key=repr)
