@@ -31,6 +31,8 @@ ANCHOR = 64
 _CHOICES = LENGTH - ANCHOR + 1
 # The surroundings of an anchor are at most this long.
 _AROUND = _CHOICES - 1 + LENGTH
+# More than the length of any span found around one anchor.
+_WIDTHS = 1024
 # An anchor with more occurrences than this is compared in blocks of as many.
 GROUP = 4096
 # There, strings are first compared in runs of neighbouring starts.
@@ -294,6 +296,26 @@ def _compared_in_blocks(blocks: DataFrame) -> DataFrame:
     return map_batches(_with_repeated(blocks, in_runs, 1), make, "row_key long, low long, high long")
 
 
+def _removed_runs(spans: pa.ListArray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs that the packed spans of each text cover: where they start and end
+    in their text, end to end for all texts, and how many there are up to each text's end."""
+    text = np.repeat(np.arange(len(sizes)), spans.value_lengths().fill_null(0).to_numpy())
+    packed = spans.flatten().to_numpy()
+    # Texts are laid out in a row with a byte between them, so that no run leaves its text.
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    low = packed // _WIDTHS
+    high = np.minimum(low + packed % _WIDTHS, sizes[text]) + begins[text]
+    low += begins[text]
+    order = np.argsort(low)
+    low, high, text = low[order], np.maximum.accumulate(high[order]), text[order]
+    opens, closes = np.ones(len(low), bool), np.ones(len(low), bool)
+    opens[1:] = low[1:] > high[:-1]
+    closes[:-1] = opens[1:]
+    text = text[opens]
+    ends = np.searchsorted(text, np.arange(len(sizes)), side="right")
+    return low[opens] - begins[text], high[closes] - begins[text], ends
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a 200-byte string that also starts anywhere else.
 
@@ -312,13 +334,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     texts = keyed.where(F.octet_length("text") >= LENGTH).select("row_key", "text")
     found = _anchored(texts)
+    # One pass over the shuffled anchors counts and keeps them, so that texts are searched once.
+    same = Window.partitionBy("anchor")
     repeated = (
-        found.groupBy("anchor")
-        .agg(F.count("*").alias("times"), (F.min("around") != F.max("around")).alias("mixed"))
+        found.withColumn("times", F.count("*").over(same))
+        .withColumn("mixed", F.min("around").over(same) != F.max("around").over(same))
         .where("times > 1")
-        .select("anchor", "mixed", (F.col("times") > GROUP).alias("common"))
+        .select("anchor", "row_key", "place", "around", "mixed", (F.col("times") > GROUP).alias("common"))
     )
-    occurrences = materialize(found.join(repeated, "anchor"), "repeated_anchors")
+    occurrences = materialize(repeated, "repeated_anchors")
     alike = occurrences.where("mixed").groupBy("anchor", "around", "common").agg(
         F.count("*").alias("times"), F.min(F.struct("row_key", "place")).alias("one")
     )
@@ -333,26 +357,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .where("not mixed or times > 1")
         .select("row_key", F.greatest(F.col("place") - (_CHOICES - 1), F.lit(0)).alias("low"), (F.col("place") + LENGTH).alias("high"))
     )
-    spans = whole.union(partial).groupBy("row_key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    # A span is one number, as many of them are collected for each text.
+    packed = F.col("low") * _WIDTHS + F.col("high") - F.col("low")
+    spans = whole.union(partial).groupBy("row_key").agg(F.collect_set(packed).alias("spans"))
 
     def make(batch: pa.RecordBatch) -> dict:
-        out = []
-        for data, found in zip(texts_as_bytes(batch["text"]), batch["spans"].to_pylist(), strict=True):
-            runs, parts, at = [], [], 0
-            for low, high in sorted((s["low"], min(s["high"], len(data))) for s in found or ()):
-                if runs and low <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], high)
-                else:
-                    runs.append([low, high])
-            for low, high in runs:
-                parts.append(data[at:low])
-                at = high
-            kept = hashlib.sha256(b"".join([*parts, data[at:]])).hexdigest()
-            out.append((len(data), sum(b - a for a, b in runs), len(runs), kept, [{"low": a, "high": b} for a, b in runs]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))
-        names = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "removed")
-        columns = {n: pa.array(v, k) for n, v, k in zip(names, zip(*out, strict=True), kinds, strict=True)}
-        return {"doc_id": batch["doc_id"], **columns}
+        texts = texts_as_bytes(batch["text"])
+        sizes = np.array([len(x) for x in texts], np.int64)
+        low, high, ends = _removed_runs(batch["spans"], sizes)
+        kept = []
+        for data, first, last in zip(texts, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            whole, at = hashlib.sha256(), 0
+            view = memoryview(data)
+            for a, b in zip(low[first:last].tolist(), high[first:last].tolist(), strict=True):
+                whole.update(view[at:a])
+                at = b
+            whole.update(view[at:])
+            kept.append(whole.hexdigest())
+        offsets = np.concatenate([[0], ends])
+        removed = np.concatenate([[0], np.cumsum(high - low)])[offsets]
+        runs = pa.StructArray.from_arrays([pa.array(low), pa.array(high)], ["low", "high"])
+        return {
+            "doc_id": batch["doc_id"],
+            "n_bytes": sizes,
+            "n_removed": np.diff(removed),
+            "n_spans": np.diff(offsets),
+            "kept_sha256": pa.array(kept, pa.string()),
+            "removed": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs),
+        }
 
     return map_batches(
         keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans"),

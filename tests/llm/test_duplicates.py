@@ -146,3 +146,17 @@ def test_texts_of_a_large_batch_are_held_a_few_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(repeats, "texts_as_bytes", counted)
     assert remove_repeats(docs).where("n_removed > 0").count() == 3000
     assert held.value >= 3000 and too_many.value == 0
+
+
+def test_each_text_is_searched_for_anchors_once(spark, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+    search = repeats.anchors
+
+    def counted(data):
+        searched.add(1)
+        return search(data)
+
+    monkeypatch.setattr(repeats, "anchors", counted)
+    docs = [(i, text) for i, text in made_up_documents() if len((text or "").encode()) >= LENGTH]
+    assert remove_repeats(frame(spark, docs)).where("n_removed > 0").count() > 20
+    assert searched.value == len(docs)
